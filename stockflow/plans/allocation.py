@@ -4,6 +4,8 @@ everything an allocation writes (ledger, purchase requests, statuses, stock).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from stockflow.functions.ordering import priority_keys
 from stockflow.operators import allocation as A
 from stockflow.operators import ledger as L
 from stockflow.plans.common import run_timestamp, tables
+from stockflow.sources.tables import table_path
 from stockflow.sources import schemas as S
 
 
@@ -18,9 +21,36 @@ def allocation_inputs(spark: SparkSession, state_dir: str):
     return tables(spark, state_dir, "order_book", "order_book_lines", "product_stock")
 
 
+_SHARED: dict = {}
+
+
+def _input_signature(state_dir: str) -> tuple | None:
+    """Identity of the allocation inputs on a local file system; None elsewhere."""
+    sig = []
+    for name in ("order_book", "order_book_lines", "product_stock"):
+        path = table_path(state_dir, name)
+        if not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        sig.append((os.path.abspath(path), st.st_mtime_ns, st.st_size))
+    return tuple(sig)
+
+
 def run_allocation(spark: SparkSession, state_dir: str) -> A.Allocation:
+    """Allocate the new orders of a state folder.
+
+    Several reports need the same verdicts, so one session computes them once
+    per unchanged input and shares the (materialised) result.
+    """
+    sig = _input_signature(state_dir)
+    key = (spark.sparkContext.applicationId, sig)
+    if sig is not None and key in _SHARED:
+        return _SHARED[key]
     orders, items, products = allocation_inputs(spark, state_dir)
-    return A.allocate(orders, items, products)
+    alloc = A.allocate(orders, items, products)
+    if sig is not None:
+        _SHARED[key] = alloc
+    return alloc
 
 
 def prioritize_new_orders(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -98,7 +128,7 @@ def stock_at_turn(spark: SparkSession, state_dir: str) -> DataFrame:
 def stock_after_allocation(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every product's stock after the accepted orders are debited."""
     orders, items, products = allocation_inputs(spark, state_dir)
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     return L.stock_after(alloc, items, products)
 
 
@@ -106,7 +136,7 @@ def stock_ledger_entries(spark: SparkSession, state_dir: str, run_ts: str | None
     """The ledger rows an allocation appends, numbered after the stored ledger."""
     orders, items, products = allocation_inputs(spark, state_dir)
     history, = tables(spark, state_dir, "movement_history")
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     return L.ledger_entries(alloc, items, products, history, run_timestamp(run_ts))
 
 
@@ -114,14 +144,14 @@ def purchase_shortages(spark: SparkSession, state_dir: str, run_ts: str | None =
     """The purchase requests an allocation appends, numbered after the stored ones."""
     orders, items, products = allocation_inputs(spark, state_dir)
     history, = tables(spark, state_dir, "request_history")
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     return L.purchase_shortages(alloc, items, history, run_timestamp(run_ts))
 
 
 def update_order_status(spark: SparkSession, state_dir: str) -> DataFrame:
     """Stored orders with new orders' statuses replaced by their verdicts."""
     orders, items, products = allocation_inputs(spark, state_dir)
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     return L.updated_orders(alloc, orders)
 
 
@@ -133,7 +163,7 @@ def decision_log(spark: SparkSession, state_dir: str) -> DataFrame:
 def overdrawn_skus(spark: SparkSession, state_dir: str) -> DataFrame:
     """Skus that end below zero because lines of one order are checked separately."""
     orders, items, products = allocation_inputs(spark, state_dir)
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     after = L.stock_after(alloc, items, products)
     opening = A.with_opening(after.select("sku"), products).select("sku", F.col("opening").alias("opening_stock"))
     accepted_orders = (L.new_order_lines(alloc, items).filter(F.col("accepted"))
@@ -148,7 +178,7 @@ def overdrawn_skus(spark: SparkSession, state_dir: str) -> DataFrame:
 def fill_rate_by_day(spark: SparkSession, state_dir: str) -> DataFrame:
     """Per purchase day, the share of new orders and of their value that allocation accepts."""
     orders, items, products = allocation_inputs(spark, state_dir)
-    alloc = A.allocate(orders, items, products)
+    alloc = run_allocation(spark, state_dir)
     days = A.new_orders(orders).select("order_id", F.to_date("purchased_at").alias("day"))
     v = alloc.verdicts.join(days, "order_id")
     agg = v.groupBy("day").agg(
