@@ -216,3 +216,103 @@ JOIN order_book o ON o.order_id = l.order_id AND o.status = 'NOVO'
 LEFT JOIN product_stock p ON p.sku = l.sku
 GROUP BY l.sku
 """
+
+
+# The sequential allocation as a DuckDB recursive query: step k walks the
+# stock of every sku past the k-th new order.  It is a test of the distributed
+# plan above, written the slow, obvious way.
+ALLOCATION_WALK_CTE = """
+q AS (SELECT order_id, total_value,
+             row_number() OVER (ORDER BY total_value DESC NULLS FIRST, order_id) AS k
+      FROM order_book WHERE status = 'NOVO'),
+d AS (SELECT q.k, l.sku, max(l.quantity) AS need, sum(l.quantity) AS debit
+      FROM order_book_lines l JOIN q ON q.order_id = l.order_id GROUP BY q.k, l.sku),
+s0 AS (SELECT DISTINCT d.sku, CAST(CASE WHEN p.sku IS NULL THEN 0 ELSE p.stock END AS DECIMAL(30,2)) AS stock
+       FROM d LEFT JOIN product_stock p ON p.sku = d.sku
+       UNION ALL SELECT NULL, CAST(0 AS DECIMAL(30,2))),
+walk(k, sku, stock, fits) AS (
+  SELECT 0, sku, stock, true FROM s0
+  UNION ALL
+  SELECT k + 1, sku, CASE WHEN fits THEN stock - COALESCE(debit, 0) ELSE stock END, fits
+  FROM (SELECT w.k, w.sku, w.stock, dd.debit,
+               bool_and(dd.need IS NULL OR NOT COALESCE(w.stock < dd.need, false)) OVER () AS fits
+        FROM walk w LEFT JOIN d dd ON dd.k = w.k + 1 AND dd.sku = w.sku
+        WHERE w.k < (SELECT count(*) FROM q))
+),
+verdicts AS (SELECT q.order_id, q.total_value, q.k, v.fits
+             FROM q JOIN (SELECT DISTINCT k, fits FROM walk WHERE k > 0) v ON v.k = q.k)"""
+
+ALLOCATE_NEW_ORDERS_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """
+SELECT order_id, total_value, CASE WHEN fits THEN 'PROCESSADO' ELSE 'PENDENTE_COMPRA' END AS status FROM verdicts
+"""
+
+# Lines of new orders with the stock their sku had at the order's turn.
+AT_TURN_CTE = ALLOCATION_WALK_CTE + """,
+turn AS (
+  SELECT l.order_id, l.order_item_id, l.sku, l.quantity, v.k, v.fits, CAST(w.stock AS DECIMAL(10,2)) AS available
+  FROM order_book_lines l JOIN verdicts v ON v.order_id = l.order_id
+  JOIN walk w ON w.k = v.k - 1 AND w.sku = l.sku)"""
+
+STOCK_AT_TURN_SQL = "WITH RECURSIVE " + AT_TURN_CTE + """
+SELECT order_id, order_item_id, sku, quantity, available, COALESCE(available < quantity, false) AS is_short,
+       fits AS accepted
+FROM turn
+"""
+
+STOCK_AFTER_ALLOCATION_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """,
+final AS (SELECT sku, stock FROM walk WHERE k = (SELECT count(*) FROM q) AND sku IS NOT NULL)
+SELECT COALESCE(p.sku, f.sku) AS sku, p.name,
+       CAST(CASE WHEN f.sku IS NOT NULL THEN f.stock ELSE p.stock END AS DECIMAL(10,2)) AS stock
+FROM product_stock p FULL JOIN final f ON f.sku = p.sku
+"""
+
+STOCK_LEDGER_ENTRIES_SQL = "WITH RECURSIVE " + AT_TURN_CTE + """,
+applied AS (
+  SELECT *, available - COALESCE(sum(quantity) OVER (PARTITION BY order_id, sku ORDER BY order_item_id
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM turn WHERE fits)
+SELECT (SELECT COALESCE(max(id), 0) FROM movement_history) + row_number() OVER (ORDER BY k, order_item_id) AS id,
+       sku, order_id, quantity AS quantity_debited, CAST(before AS DECIMAL(10,2)) AS balance_before,
+       CAST(before - quantity AS DECIMAL(10,2)) AS balance_after, TIMESTAMP '2026-07-01 00:00:00' AS moved_at
+FROM applied
+"""
+
+PURCHASE_SHORTAGES_SQL = "WITH RECURSIVE " + AT_TURN_CTE + """
+SELECT (SELECT COALESCE(max(id), 0) FROM request_history) + row_number() OVER (ORDER BY k, order_item_id) AS id,
+       order_id, sku, CAST(quantity - available AS DECIMAL(10,2)) AS quantity_needed,
+       TIMESTAMP '2026-07-01 00:00:00' AS requested_at, 'PENDENTE' AS status
+FROM turn WHERE NOT fits AND available < quantity
+"""
+
+UPDATE_ORDER_STATUS_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """
+SELECT o.order_id, o.customer_cpf, o.purchased_at, o.total_value,
+       CASE WHEN v.order_id IS NULL THEN o.status WHEN v.fits THEN 'PROCESSADO' ELSE 'PENDENTE_COMPRA' END AS status
+FROM order_book o LEFT JOIN verdicts v ON v.order_id = o.order_id
+"""
+
+DECISION_LOG_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """
+SELECT order_id, k AS position,
+       'Pedido ' || order_id || ' (R$ ' || COALESCE(CAST(total_value AS VARCHAR), '<NULL>') || '): '
+       || CASE WHEN fits THEN 'PROCESSADO' ELSE 'PENDENTE_COMPRA' END || '.' AS message
+FROM verdicts
+"""
+
+FILL_RATE_BY_DAY_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """
+SELECT CAST(o.purchased_at AS DATE) AS day, count(*) AS orders, count(*) FILTER (WHERE v.fits) AS accepted,
+       CAST(sum(v.total_value) AS DECIMAL(25,2)) AS value,
+       CAST(sum(v.total_value) FILTER (WHERE v.fits) AS DECIMAL(25,2)) AS accepted_value,
+       CASE WHEN sum(v.total_value) <> 0
+            THEN CAST(COALESCE(sum(v.total_value) FILTER (WHERE v.fits), 0) AS DOUBLE) / CAST(sum(v.total_value) AS DOUBLE) END AS fill_rate
+FROM verdicts v JOIN order_book o ON o.order_id = v.order_id
+GROUP BY 1
+"""
+
+OVERDRAWN_SKUS_SQL = "WITH RECURSIVE " + ALLOCATION_WALK_CTE + """,
+final AS (SELECT sku, stock FROM walk WHERE k = (SELECT count(*) FROM q) AND sku IS NOT NULL)
+SELECT f.sku, CAST(CASE WHEN p.sku IS NULL THEN 0 ELSE p.stock END AS DECIMAL(10,2)) AS opening_stock,
+       CAST(f.stock AS DECIMAL(10,2)) AS final_stock,
+       (SELECT count(DISTINCT l.order_id) FROM order_book_lines l JOIN verdicts v ON v.order_id = l.order_id
+        WHERE v.fits AND l.sku = f.sku) AS accepted_orders
+FROM final f LEFT JOIN product_stock p ON p.sku = f.sku
+WHERE f.stock < 0
+"""
