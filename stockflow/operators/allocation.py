@@ -208,6 +208,9 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows
         if left >= remaining:
             raise RuntimeError("allocation made no progress; input violates the total priority order")
         remaining = left
+        import os, time
+        if os.environ.get("STOCKFLOW_TRACE"):
+            print("round", rounds, "left", left, time.time(), flush=True)
     if decided:
         verdict_rows = decided[0]
         for part in decided[1:]:
