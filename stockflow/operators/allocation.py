@@ -45,11 +45,14 @@ from stockflow.sources import schemas as S
 MIN_BUCKET_ORDERS = 20_000
 MAX_BUCKETS = 4_096
 
-# The last few undecided rows are finished in one task by the sequential rule,
-# which is cheaper than more rounds: only when at most TAIL_ROWS rows and at
-# most TAIL_FRACTION of the input remain, so the bound is a fixed size.
+# The last undecided rows are finished in one task by the sequential rule,
+# which is cheaper than more rounds once few remain.  The remainder must be at
+# most TAIL_ROWS (a fixed size, whatever the input) and at most SMALL_INPUT_ROWS
+# or TAIL_FRACTION of the input, whichever is larger; an input of at most
+# SMALL_INPUT_ROWS rows is decided in one task from the start.
 TAIL_ROWS = 50_000
 TAIL_FRACTION = 0.05
+SMALL_INPUT_ROWS = 1_000
 
 UNDECIDED, ACCEPTED, REJECTED = "U", "A", "R"
 
@@ -195,10 +198,10 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows
                           F.col("opening").cast("decimal(30,2)").alias("base"), F.lit(UNDECIDED).alias("status"))
     decided: list[DataFrame] = []
     remaining = state.count()
-    tail_at = min(tail_limit, int(remaining * TAIL_FRACTION))
+    tail_at = min(tail_limit, max(SMALL_INPUT_ROWS, int(remaining * TAIL_FRACTION)))
     rounds = 0
     while remaining > 0:
-        if remaining <= tail_at and rounds > 0:
+        if remaining <= tail_at:
             decided.append(cut_lineage(_tail_verdicts(state), "allocation-tail"))
             break
         rounds += 1
@@ -208,9 +211,6 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows
         if left >= remaining:
             raise RuntimeError("allocation made no progress; input violates the total priority order")
         remaining = left
-        import os, time
-        if os.environ.get("STOCKFLOW_TRACE"):
-            print("round", rounds, "left", left, time.time(), flush=True)
     if decided:
         verdict_rows = decided[0]
         for part in decided[1:]:
