@@ -80,10 +80,20 @@ def with_opening(df: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def work_queue(orders: DataFrame) -> DataFrame:
-    """New orders with their 1-based ``priority``: value descending, nulls first, then order id."""
-    queue = new_orders(orders).select("order_id", "total_value")
-    return number_rows(queue, priority_keys(), "priority")
+def work_queue(orders: DataFrame, batch_column: str | None = None) -> DataFrame:
+    """New orders with their 1-based ``priority``: value descending, nulls first, then order id.
+
+    With ``batch_column``, orders are first taken batch by batch (ascending),
+    which is how a sequence of batches allocates: each against the stock left
+    by the earlier ones.
+    """
+    keys = priority_keys()
+    cols = ["order_id", "total_value"]
+    if batch_column:
+        keys = [F.col(batch_column).asc(), *keys]
+        cols.append(batch_column)
+    queue = new_orders(orders).select(*cols)
+    return number_rows(queue, keys, "priority").select("order_id", "total_value", "priority")
 
 
 def bucket_size(n_orders: int) -> int:
@@ -182,13 +192,15 @@ def _tail_verdicts(state: DataFrame) -> DataFrame:
         lambda pdf: _finish_in_order(pdf.drop(columns=["_one"], errors="ignore")), "order_id string, status string")
 
 
-def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows: int | None = None) -> Allocation:
+def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows: int | None = None,
+             batch_column: str | None = None) -> Allocation:
     """Decide every new order exactly as the one-at-a-time greedy would.
 
     ``tail_rows`` overrides TAIL_ROWS; 0 runs every order through the rounds.
+    ``batch_column`` (on ``orders``) allocates batch after batch, see ``work_queue``.
     """
     tail_limit = TAIL_ROWS if tail_rows is None else tail_rows
-    queue = work_queue(orders)
+    queue = work_queue(orders, batch_column)
     n_orders = queue.count()
     size = bucket_size(n_orders)
     bucket = "bucket" if n_orders > size else None

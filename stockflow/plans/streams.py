@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.plans.common import tables
+from stockflow.plans.common import run_timestamp, tables
+from stockflow.sources import snapshots as SN
+from stockflow.sources.tables import read_state
 from stockflow.plans.intake import FEED_TYPED_CTE
 from stockflow.plans.stock import SUPPLIER_RESTOCK_SQL
 from stockflow.session import work_path
@@ -63,6 +65,18 @@ def stream_restock_by_file(spark: SparkSession, state_dir: str) -> DataFrame:
     return products if latest is None else latest.select("sku", "name", "stock")
 
 
+def stream_process_by_file(spark: SparkSession, state_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Process landed order files one batch per file, in landing order; returns
+    the orders after the last file."""
+    stored = read_state(spark, state_dir)
+    run = work_path(spark, "stream-batches")
+    J._run(J.start_process_by_file(order_stream(spark, state_dir), stored, run_timestamp(run_ts), run,
+                                   f"{run}/checkpoint"))
+    latest = SN.latest_snapshot(spark, f"{run}/state")
+    final = SN.read_snapshot(spark, latest) if latest else stored
+    return final.orders.select("order_id", "customer_cpf", "purchased_at", "total_value", "status")
+
+
 # The final tables the streams converge to, as DuckDB SQL over the landed tables.
 STREAM_STAGE_ORDER_FEED_SQL = """
 SELECT DISTINCT file_name, line_no, landed_at, order_id, order_item_id, purchase_date,

@@ -108,3 +108,33 @@ def start_restock(stream: DataFrame, products: DataFrame, sink: str, checkpoint:
 
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+def start_process_by_file(stream: DataFrame, stored, run_ts, run_dir: str, checkpoint: str) -> StreamingQuery:
+    """Process landed order files as consecutive all-or-nothing batches.
+
+    Every micro-batch runs its files in landing order against the newest
+    committed state and commits one snapshot (``run_dir/state/<batch_id>``)
+    together with the names of its files; a replayed micro-batch finds its
+    snapshot committed and does nothing, so a restart resumes at the first
+    uncommitted file.  A file landed again later is skipped.
+    """
+    from stockflow.operators.filebatch import process_files
+    from stockflow.sources import snapshots as SN
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = f"{run_dir}/state/{batch_id:012d}"
+        if SN.is_committed(spark, target):
+            return
+        done = batches_before(spark, f"{run_dir}/files", batch_id, "file_name string")
+        fresh = batch.join(done, "file_name", "left_anti")
+        previous = SN.latest_snapshot(spark, f"{run_dir}/state")
+        state = SN.read_snapshot(spark, previous) if previous else stored
+        result = process_files(state, fresh, run_ts)
+        write_batch(result.files, f"{run_dir}/files", batch_id)
+        write_batch(result.violations, f"{run_dir}/quarantine", batch_id)
+        SN.publish(result.state, target)
+
+    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())

@@ -152,3 +152,42 @@ def test_staging_stream_survives_a_restart(spark, tmp_path):
     assert a.count() == 7 and a.select("file_name", "line_no").distinct().count() == 7
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert {r.cpf for r in a.filter(F.col("file_name") == "a.csv").collect()} == {"123"}
+
+
+def test_files_in_one_pass_equal_a_loop_over_files(spark, tmp_path):
+    from stockflow.operators.filebatch import process_files
+    from stockflow.plans import streams as PS
+
+    def line(f, n, t, oid, item, sku, q, price="10", cpf="1"):
+        return feed_row(f, n, dt.datetime(2026, 1, t), order_id=oid, order_item_id=item, sku=sku, cpf=cpf,
+                        purchase_date="2026-01-01", quantity_purchased=q, item_price=price, buyer_name=f"B{cpf}")
+    feed_rows = [
+        line("f1.csv", 2, 1, "O1", "O1-1", "A", "3", "50"), line("f1.csv", 3, 1, "O2", "O2-1", "A", "4", "10"),
+        line("f2.csv", 2, 2, "O3", "O3-1", "A", "3", "90"), line("f2.csv", 3, 2, "O1", "O1-2", "B", "1"),
+        line("f3.csv", 2, 3, "O4", "O4-1", "B", "x"),  # unreadable quantity: the whole file is quarantined
+        line("f3.csv", 3, 3, "O5", "O5-1", "A", "1"),
+        line("f4.csv", 2, 4, "O6", "O6-1", "A", "1", "5", cpf="2"), line("f4.csv", 3, 4, "O7", "O7-1", "C", "1", cpf=".-"),
+        line("f1.csv", 2, 1, "O1", "O1-1", "A", "3", "50"),  # f1 landed twice
+    ]
+    folder = write_state(spark, str(tmp_path / "in"), order_feed=feed_rows, product_stock=stock(A=6, B=1),
+                         order_book=orders(("S1", 100)), order_book_lines=lines(("s1", "S1", "A", 2)))
+    state = read_state(spark, folder)
+    ts = run_timestamp(None)
+    one_pass = process_files(state, spark.read.parquet(os.path.join(folder, "order_feed.parquet")), ts).state
+    loop = state
+    feed = spark.read.parquet(os.path.join(folder, "order_feed.parquet"))
+    from stockflow.operators import intake as I
+    for name in ["f1.csv", "f2.csv", "f3.csv", "f4.csv"]:
+        part = feed.filter(F.col("file_name") == name)
+        if not I.line_violations(I.clean_order_feed(part)).isEmpty():
+            continue
+        loop, _ = B.process_batch(loop, part, ts)
+        loop = B.materialise(loop, "loop")
+    for name, a in one_pass.items():
+        b = getattr(loop, name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    statuses = {r.order_id: r.status for r in one_pass.orders.collect()}
+    assert statuses == {"S1": "PROCESSADO", "O1": "PROCESSADO", "O2": "PENDENTE_COMPRA", "O3": "PENDENTE_COMPRA",
+                        "O6": "PROCESSADO"}
+    streamed = {r.order_id: r.status for r in PS.stream_process_by_file(spark, folder).collect()}
+    assert streamed == statuses
