@@ -41,8 +41,9 @@ from stockflow.operators.prefix import exclusive_running_sums
 from stockflow.sources import schemas as S
 
 # Orders per priority bucket.  Buckets split a hot sku's running sums over many
-# tasks; their number per sku stays bounded by MAX_BUCKETS.
-MIN_BUCKET_ORDERS = 20_000
+# tasks; their number per sku stays bounded by MAX_BUCKETS.  Below a million
+# new orders even the hottest sku fits one task, and one bucket is used.
+MIN_BUCKET_ORDERS = 1_000_000
 MAX_BUCKETS = 4_096
 
 # The last undecided rows are finished in one task by the sequential rule,
@@ -51,10 +52,14 @@ MAX_BUCKETS = 4_096
 # or TAIL_FRACTION of the input, whichever is larger; an input of at most
 # SMALL_INPUT_ROWS rows is decided in one task from the start.
 TAIL_ROWS = 50_000
-TAIL_FRACTION = 0.05
+TAIL_FRACTION = 0.2
 SMALL_INPUT_ROWS = 1_000
 
 UNDECIDED, ACCEPTED, REJECTED = "U", "A", "R"
+DONE_ACCEPTED, DONE_REJECTED = "a", "r"
+
+# Rounds run between two materialisations of the undecided rows.
+ROUNDS_PER_STAGE = 3
 
 # Task functions defined here travel to executors by value, so workers need
 # no copy of this package on their path.
@@ -96,8 +101,8 @@ def work_queue(orders: DataFrame, batch_column: str | None = None) -> DataFrame:
     return number_rows(queue, keys, "priority").select("order_id", "total_value", "priority")
 
 
-def bucket_size(n_orders: int) -> int:
-    return max(MIN_BUCKET_ORDERS, math.ceil(n_orders / MAX_BUCKETS))
+def bucket_size(n_orders: int, min_orders: int = MIN_BUCKET_ORDERS) -> int:
+    return max(min_orders, math.ceil(n_orders / MAX_BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -131,27 +136,33 @@ def order_demand(queue: DataFrame, items: DataFrame, products: DataFrame) -> Dat
 def _round(state: DataFrame, bucket: str | None) -> DataFrame:
     """One bound-propagation round over (order, sku) rows carrying a status.
 
-    Rows accepted in the previous round debit later rows of their sku; rows of
-    rejected orders are dropped; undecided rows get new bounds and a verdict.
+    Rows accepted in the previous round (A) debit later rows of their sku and
+    become done (a); rows rejected in the previous round (R) become done (r);
+    undecided rows (U) get new bounds and a verdict.  Done rows pass through,
+    so several rounds can run between two materialisations.
     """
-    is_undecided = F.col("status") == F.lit(UNDECIDED)
+    status = F.col("status")
+    is_undecided = status == F.lit(UNDECIDED)
     sums = exclusive_running_sums(
         state, "sku", bucket, [F.col("priority")],
         {
-            "acc": F.when(F.col("status") == F.lit(ACCEPTED), F.col("debit")),
+            "acc": F.when(status == F.lit(ACCEPTED), F.col("debit")),
             "pos": F.when(is_undecided & (F.col("debit") > 0), F.col("debit")),
             "neg": F.when(is_undecided & (F.col("debit") < 0), F.col("debit")),
         },
     )
-    live = sums.filter(is_undecided).withColumn("base", F.col("base") - F.col("acc"))
+    live = sums.withColumn("base", F.when(is_undecided, F.col("base") - F.col("acc")).otherwise(F.col("base")))
     per_order = Window.partitionBy("order_id")
     short_at_best = F.coalesce(F.col("base") - F.col("neg") < F.col("need"), F.lit(False))
     short_at_worst = F.coalesce(F.col("base") - F.col("pos") < F.col("need"), F.lit(False))
     judged = (
-        live.withColumn("_rej", F.bool_or(short_at_best).over(per_order))
-        .withColumn("_short", F.bool_or(short_at_worst).over(per_order))
-        .withColumn("status", F.when(F.col("_rej"), F.lit(REJECTED))
-                    .when(~F.col("_short"), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)))
+        live.withColumn("_rej", F.bool_or(F.when(is_undecided, short_at_best)).over(per_order))
+        .withColumn("_short", F.bool_or(F.when(is_undecided, short_at_worst)).over(per_order))
+        .withColumn("status", F.when(is_undecided, F.when(F.col("_rej"), F.lit(REJECTED))
+                                     .when(~F.col("_short"), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)))
+                    .when(status == F.lit(ACCEPTED), F.lit(DONE_ACCEPTED))
+                    .when(status == F.lit(REJECTED), F.lit(DONE_REJECTED))
+                    .otherwise(status))
     )
     return judged.select("order_id", "priority", "bucket", "sku", "need", "debit", "base", "status")
 
@@ -193,16 +204,17 @@ def _tail_verdicts(state: DataFrame) -> DataFrame:
 
 
 def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows: int | None = None,
-             batch_column: str | None = None) -> Allocation:
+             batch_column: str | None = None, bucket_orders: int = MIN_BUCKET_ORDERS) -> Allocation:
     """Decide every new order exactly as the one-at-a-time greedy would.
 
     ``tail_rows`` overrides TAIL_ROWS; 0 runs every order through the rounds.
     ``batch_column`` (on ``orders``) allocates batch after batch, see ``work_queue``.
+    ``bucket_orders`` is the smallest priority bucket (orders).
     """
     tail_limit = TAIL_ROWS if tail_rows is None else tail_rows
     queue = work_queue(orders, batch_column)
     n_orders = queue.count()
-    size = bucket_size(n_orders)
+    size = bucket_size(n_orders, bucket_orders)
     bucket = "bucket" if n_orders > size else None
     queue = queue.withColumn("bucket", F.floor((F.col("priority") - 1) / F.lit(size)).cast("long"))
     demand = cut_lineage(order_demand(queue, items, products), "demand")
@@ -216,9 +228,13 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows
         if remaining <= tail_at:
             decided.append(cut_lineage(_tail_verdicts(state), "allocation-tail"))
             break
-        rounds += 1
-        state = cut_lineage(_round(state, bucket), "allocation-round")
-        decided.append(state.filter(F.col("status") != F.lit(UNDECIDED)).select("order_id", "status"))
+        for _ in range(ROUNDS_PER_STAGE):
+            rounds += 1
+            state = _round(state, bucket)
+        state = cut_lineage(state, "allocation-round")
+        verdict = F.when(F.col("status").isin(ACCEPTED, DONE_ACCEPTED), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+        decided.append(state.filter(F.col("status") != F.lit(UNDECIDED)).select("order_id", verdict.alias("status")))
+        state = state.filter(F.col("status").isin(UNDECIDED, ACCEPTED))
         left = state.filter(F.col("status") == F.lit(UNDECIDED)).count()
         if left >= remaining:
             raise RuntimeError("allocation made no progress; input violates the total priority order")

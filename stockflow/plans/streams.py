@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans.common import run_timestamp, tables
 from stockflow.sources import snapshots as SN
-from stockflow.sources.tables import read_state
+from stockflow.sources.tables import read_state, table_path
 from stockflow.plans.intake import FEED_TYPED_CTE
 from stockflow.plans.stock import SUPPLIER_RESTOCK_SQL
 from stockflow.session import work_path
@@ -20,12 +20,20 @@ from stockflow.streaming import jobs as J
 from stockflow.streaming.sources import landed_stream, latest_batch
 
 
+def _table_stream(spark: SparkSession, state_dir: str, name: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """Stream a landed table: a folder of Parquet files, or one Parquet file."""
+    path = table_path(state_dir, name)
+    if SN.is_directory(spark, path):
+        return landed_stream(spark, path, "*.parquet", schema, files_per_trigger)
+    return landed_stream(spark, state_dir, f"{name}.parquet", schema, files_per_trigger)
+
+
 def order_stream(spark: SparkSession, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    return landed_stream(spark, state_dir, "order_feed.parquet", S.ORDER_FEED, files_per_trigger)
+    return _table_stream(spark, state_dir, "order_feed", S.ORDER_FEED, files_per_trigger)
 
 
 def receipt_stream(spark: SparkSession, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    return landed_stream(spark, state_dir, "supplier_feed.parquet", S.SUPPLIER_FEED, files_per_trigger)
+    return _table_stream(spark, state_dir, "supplier_feed", S.SUPPLIER_FEED, files_per_trigger)
 
 
 def stream_stage_order_feed(spark: SparkSession, state_dir: str) -> DataFrame:

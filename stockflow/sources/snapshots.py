@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:
     return exists(spark, f"{snapshot_dir}/{MANIFEST}/_SUCCESS")
 

@@ -16,9 +16,9 @@ from tests.builders import d, lines, orders, stock, write_state
 from tests.sequential_model import allocate as sequential
 
 
-def verdicts(spark, folder, tail_rows=None):
+def verdicts(spark, folder, tail_rows=None, bucket_orders=A.MIN_BUCKET_ORDERS):
     o, i, p = (read_table(spark, folder, n) for n in ("order_book", "order_book_lines", "product_stock"))
-    alloc = A.allocate(o, i, p, tail_rows=tail_rows)
+    alloc = A.allocate(o, i, p, tail_rows=tail_rows, bucket_orders=bucket_orders)
     return alloc, {r.order_id: r.status for r in alloc.verdicts.collect()}
 
 
@@ -182,8 +182,9 @@ def test_matches_the_sequential_model(spark, tmp_path_factory, case):
                          order_book=orders(*order_rows), order_book_lines=lines(*line_rows),
                          product_stock=[(s, s, d(q)) for s, q in stock_rows.items()])
     expected, _, _, _, final = sequential([(o, d(v)) for o, v in order_rows], line_rows, stock_rows)
-    for tail_rows in (None, 0):
-        alloc, v = verdicts(spark, folder, tail_rows)
+    # Whole remainder in one task; rounds only; rounds with priority buckets of two orders.
+    for tail_rows, bucket_orders in ((None, A.MIN_BUCKET_ORDERS), (0, A.MIN_BUCKET_ORDERS), (0, 2)):
+        alloc, v = verdicts(spark, folder, tail_rows, bucket_orders)
         assert v == {o: ("PROCESSADO" if ok else "PENDENTE_COMPRA") for o, ok in expected.items()}
         after = stock_after(spark, folder, alloc)
         for sku, q in final.items():
