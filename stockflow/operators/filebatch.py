@@ -93,11 +93,11 @@ def process_files(state: State, feed: DataFrame, run_ts: Column) -> FileRun:
     )
 
     # Stored new orders go with the first accepted file; none is allocated without one.
-    first_rank = files.filter(~F.col("quarantined")).agg(F.min(RANK).alias("_first"))
-    queue = (all_orders.crossJoin(F.broadcast(first_rank))
-             .filter(F.col("_first").isNotNull())
-             .withColumn("_batch", F.when(F.col(RANK) == 0, F.col("_first")).otherwise(F.col(RANK)))
-             .drop("_first"))
+    first_rank = files.filter(~F.col("quarantined")).agg(F.min(RANK)).first()[0]
+    if first_rank is None:
+        queue = all_orders.limit(0).withColumn("_batch", F.col(RANK))
+    else:
+        queue = all_orders.withColumn("_batch", F.when(F.col(RANK) == 0, F.lit(first_rank)).otherwise(F.col(RANK)))
     visible_items = (all_items.join(queue.select("order_id", F.col("_batch")), "order_id")
                      .filter(F.col(RANK) <= F.col("_batch")).select(S.ORDER_ITEMS.fieldNames()))
     alloc = A.allocate(queue, visible_items, loaded.products, batch_column="_batch")
