@@ -133,6 +133,10 @@ def order_demand(queue: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     return with_opening(grouped, products)
 
 
+def _cents(col):
+    return (col * 100).cast("long")
+
+
 def _round(state: DataFrame, bucket: str | None) -> DataFrame:
     """One bound-propagation round over (order, sku) rows carrying a status.
 
@@ -181,24 +185,25 @@ def _finish_in_order(pdf):
             fits = True
         else:
             fits = True
-            for sku, need, base in zip(rows["sku"], rows["need"], rows["base"]):
-                if base is None or pd.isna(base):
+            for sku, need, base, known in zip(rows["sku"], rows["need"], rows["base"], rows["base_known"]):
+                if not known:
                     continue
-                if base - taken.get(sku, 0) < need:
+                if int(base) - taken.get(sku, 0) < int(need):
                     fits = False
                     break
             out_ids.append(order_id)
             out_status.append(ACCEPTED if fits else REJECTED)
         if fits:
             for sku, debit in zip(rows["sku"], rows["debit"]):
-                taken[sku] = taken.get(sku, 0) + debit
+                taken[sku] = taken.get(sku, 0) + int(debit)
     return pd.DataFrame({"order_id": out_ids, "status": out_status})
 
 
 def _tail_verdicts(state: DataFrame) -> DataFrame:
     """Verdicts of the undecided rows of ``state``, decided in one task."""
     rest = (state.filter(F.col("status").isin(UNDECIDED, ACCEPTED))
-            .select("order_id", "priority", "sku", "need", "debit", "base", "status"))
+            .select("order_id", "priority", "sku", "need", "debit", F.coalesce("base", F.lit(0)).alias("base"),
+                    F.col("base").isNotNull().alias("base_known"), "status"))
     return rest.groupBy(F.lit(0).alias("_one")).applyInPandas(
         lambda pdf: _finish_in_order(pdf.drop(columns=["_one"], errors="ignore")), "order_id string, status string")
 
@@ -218,8 +223,11 @@ def allocate(orders: DataFrame, items: DataFrame, products: DataFrame, tail_rows
     bucket = "bucket" if n_orders > size else None
     queue = queue.withColumn("bucket", F.floor((F.col("priority") - 1) / F.lit(size)).cast("long"))
     demand = cut_lineage(order_demand(queue, items, products), "demand")
-    state = demand.select("order_id", "priority", "bucket", "sku", "need", "debit",
-                          F.col("opening").cast("decimal(30,2)").alias("base"), F.lit(UNDECIDED).alias("status"))
+    # The rounds work in whole cents as longs: exact for two-decimal stock, and
+    # much cheaper than wide decimals.  An overflow raises (ANSI mode).
+    state = demand.select("order_id", "priority", "bucket", "sku",
+                          _cents(F.col("need")).alias("need"), _cents(F.col("debit")).alias("debit"),
+                          _cents(F.col("opening")).alias("base"), F.lit(UNDECIDED).alias("status"))
     decided: list[DataFrame] = []
     remaining = state.count()
     tail_at = min(tail_limit, max(SMALL_INPUT_ROWS, int(remaining * TAIL_FRACTION)))

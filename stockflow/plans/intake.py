@@ -10,6 +10,7 @@ from stockflow.operators import intake as I
 from stockflow.operators import normalize as N
 from stockflow.plans.common import tables
 from stockflow.sources import schemas as S
+from stockflow.sources.feeds import read_order_files, read_supplier_files
 
 STAGED_COLUMNS = ["file_name", "line_no", "landed_at", *S.ORDER_FEED_COLUMNS]
 
@@ -43,6 +44,16 @@ FROM order_feed
 """
 
 
+def stage_order_files(spark: SparkSession, paths: str | list[str], strict: bool = True) -> DataFrame:
+    """Landed order CSV files read by position and cleaned, as ``stage_order_feed`` rows."""
+    return I.clean_order_feed(read_order_files(spark, paths, strict).rows).select(STAGED_COLUMNS)
+
+
+def stage_supplier_files(spark: SparkSession, paths: str | list[str], strict: bool = True) -> DataFrame:
+    """Landed supplier CSV files read by position, values unchanged."""
+    return read_supplier_files(spark, paths, strict).rows
+
+
 def stage_supplier_feed(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every landed supplier receipt as text, unchanged."""
     feed, = tables(spark, state_dir, "supplier_feed")

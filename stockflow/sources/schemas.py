@@ -125,3 +125,13 @@ LENGTH_LIMITS = {
     "orders": {"order_id": 50, "customer_cpf": 20, "status": 50},
     "order_items": {"order_item_id": 50, "order_id": 50, "sku": 50},
 }
+
+
+# Values a stored table fills in when an insert omits the column.  An explicit
+# null stays null; only absent columns take these.
+DEFAULTS = {
+    "products": {"stock": "0"},
+    "orders": {"total_value": "0", "status": STATUS_NEW},
+    "stock_movements": {"moved_at": None},
+    "purchase_requests": {"requested_at": None, "status": REQUEST_PENDING},
+}

@@ -59,3 +59,31 @@ def read_state(spark: SparkSession, base_dir: str) -> State:
 def empty_state(spark: SparkSession) -> State:
     """Six empty, typed tables: the state before the first run."""
     return State(**{logical: empty_table(spark, stored) for logical, stored in S.STATE_TABLES.items()})
+
+
+def with_defaults(df: DataFrame, table: str, run_ts=None) -> DataFrame:
+    """Complete rows for a stored table: omitted columns take the table's
+    default (stock 0, total 0, status 'NOVO' or 'PENDENTE', time ``run_ts``),
+    other omitted columns are null; columns come in table order and type."""
+    schema = S.STORED_TABLES[S.STATE_TABLES[table]][0]
+    defaults = S.DEFAULTS.get(table, {})
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            value = defaults[field.name]
+            lit = run_ts if value is None and run_ts is not None else F.lit(value)
+            cols.append(lit.cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(cols)
+
+
+def rows_to_table(spark: SparkSession, table: str, rows: list[dict], run_ts=None) -> DataFrame:
+    """An inline list of rows (dicts of text or numbers) as a typed stored table,
+    omitted columns taking their defaults - for example an opening stock list."""
+    names = sorted({k for r in rows for k in r})
+    raw = spark.createDataFrame([tuple(None if r.get(n) is None else str(r.get(n)) for n in names) for r in rows],
+                                ", ".join(f"{n} string" for n in names) or "dummy string")
+    return with_defaults(raw.drop("dummy") if not names else raw, table, run_ts)
