@@ -147,15 +147,23 @@ def _round(state: DataFrame, bucket: str | None) -> DataFrame:
     """
     status = F.col("status")
     is_undecided = status == F.lit(UNDECIDED)
+    order = [F.col("priority")]
     sums = exclusive_running_sums(
-        state, "sku", bucket, [F.col("priority")],
+        state, "sku", bucket, order,
         {
             "acc": F.when(status == F.lit(ACCEPTED), F.col("debit")),
-            "pos": F.when(is_undecided & (F.col("debit") > 0), F.col("debit")),
             "neg": F.when(is_undecided & (F.col("debit") < 0), F.col("debit")),
         },
     )
     live = sums.withColumn("base", F.when(is_undecided, F.col("base") - F.col("acc")).otherwise(F.col("base")))
+    # A row short even at best rejects its order for sure, so its debit cannot
+    # reach later rows: leave it out of their worst case.  Same partitioning
+    # and order as above, so this second pass needs no new shuffle.
+    doomed = is_undecided & F.coalesce(F.col("base") - F.col("neg") < F.col("need"), F.lit(False))
+    live = exclusive_running_sums(
+        live, "sku", bucket, order,
+        {"pos": F.when(is_undecided & ~doomed & (F.col("debit") > 0), F.col("debit"))},
+    )
     per_order = Window.partitionBy("order_id")
     short_at_best = F.coalesce(F.col("base") - F.col("neg") < F.col("need"), F.lit(False))
     short_at_worst = F.coalesce(F.col("base") - F.col("pos") < F.col("need"), F.lit(False))
@@ -177,25 +185,32 @@ def _finish_in_order(pdf):
     rows, undecided ones are judged against the stock left for them."""
     import pandas as pd
 
+    pdf = pdf.sort_values(["priority", "sku"], kind="stable")
+    order_ids = pdf["order_id"].tolist()
+    prios = pdf["priority"].tolist()
+    skus = pdf["sku"].tolist()
+    needs = [int(x) for x in pdf["need"].tolist()]
+    debits = [int(x) for x in pdf["debit"].tolist()]
+    bases = [int(x) for x in pdf["base"].tolist()]
+    known = pdf["base_known"].tolist()
+    done = pdf["status"].tolist()
     taken: dict = {}
     out_ids, out_status = [], []
-    pdf = pdf.sort_values(["priority", "sku"], kind="stable")
-    for order_id, rows in pdf.groupby("order_id", sort=False):
-        if rows["status"].iloc[0] == ACCEPTED:
+    i, n = 0, len(prios)
+    while i < n:
+        j = i
+        while j < n and prios[j] == prios[i]:
+            j += 1
+        if done[i] == ACCEPTED:
             fits = True
         else:
-            fits = True
-            for sku, need, base, known in zip(rows["sku"], rows["need"], rows["base"], rows["base_known"]):
-                if not known:
-                    continue
-                if int(base) - taken.get(sku, 0) < int(need):
-                    fits = False
-                    break
-            out_ids.append(order_id)
+            fits = all(not known[k] or bases[k] - taken.get(skus[k], 0) >= needs[k] for k in range(i, j))
+            out_ids.append(order_ids[i])
             out_status.append(ACCEPTED if fits else REJECTED)
         if fits:
-            for sku, debit in zip(rows["sku"], rows["debit"]):
-                taken[sku] = taken.get(sku, 0) + int(debit)
+            for k in range(i, j):
+                taken[skus[k]] = taken.get(skus[k], 0) + debits[k]
+        i = j
     return pd.DataFrame({"order_id": out_ids, "status": out_status})
 
 
