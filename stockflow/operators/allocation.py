@@ -52,7 +52,7 @@ MAX_BUCKETS = 4_096
 # or TAIL_FRACTION of the input, whichever is larger; an input of at most
 # SMALL_INPUT_ROWS rows is decided in one task from the start.
 TAIL_ROWS = 50_000
-TAIL_FRACTION = 0.2
+TAIL_FRACTION = 0.25
 SMALL_INPUT_ROWS = 1_000
 
 UNDECIDED, ACCEPTED, REJECTED = "U", "A", "R"
