@@ -3,15 +3,14 @@ registration and supplier restock, file by file as files land."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions import text as X
 from stockflow.operators import intake as I
 from stockflow.operators import stock as ST
 from stockflow.sources import schemas as S
-from stockflow.streaming.sources import batches_before, latest_batch, latest_batch_before, write_batch
+from stockflow.streaming.sources import batches_before, latest_batch_before, write_batch
 
 STAGED_STREAM_COLUMNS = ["file_name", "line_no", "landed_at", "order_id", "order_item_id", "purchase_date", "cpf",
                          "sku", "product_name", "quantity_purchased", "item_price"]
