@@ -190,3 +190,20 @@ def test_files_in_one_pass_equal_a_loop_over_files(spark, tmp_path):
                         "O6": "PROCESSADO"}
     streamed = {r.order_id: r.status for r in PS.stream_process_by_file(spark, folder).collect()}
     assert streamed == statuses
+
+
+def test_customer_stream_lets_the_first_file_decide(spark, tmp_path):
+    # Made-up buyers: the later file names cpf 1 with a smaller name, which must not win.
+    files = [("a.csv", [feed_row("a.csv", 2, dt.datetime(2026, 1, 1), cpf="1", buyer_name="Zed"),
+                        feed_row("a.csv", 3, dt.datetime(2026, 1, 1), cpf="1", buyer_name="Yan")]),
+             ("b.csv", [feed_row("b.csv", 2, dt.datetime(2026, 1, 2), cpf="1", buyer_name="Ana"),
+                        feed_row("b.csv", 3, dt.datetime(2026, 1, 2), cpf="2.-", buyer_name="Bia"),
+                        feed_row("b.csv", 4, dt.datetime(2026, 1, 2), cpf="9", buyer_name="New")])]
+    landing = str(tmp_path / "landing")
+    _landing(spark, landing, files)
+    stored = spark.createDataFrame([("9", "Stored", None, None)], S.CUSTOMERS)
+    out = str(tmp_path / "out")
+    J._run(J.start_load_customers(landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED, 1),
+                                  stored, out, str(tmp_path / "ck")))
+    new = {r.cpf: r.name for r in spark.read.parquet(out).collect()}
+    assert new == {"1": "Yan", "2": "Bia"}
