@@ -110,10 +110,10 @@ def test_delete_refuses_referenced_orders(spark, tmp_path):
     assert after.order_items.count() == 0
 
 
-def _landing(spark, folder, rows_by_file):
+def _landing(spark, folder, rows_by_file, schema=S.ORDER_FEED):
     os.makedirs(folder, exist_ok=True)
     for k, (name, rows) in enumerate(rows_by_file):
-        df = spark.createDataFrame(rows, S.ORDER_FEED)
+        df = spark.createDataFrame(rows, schema)
         tmp = os.path.join(folder, f"_tmp{k}")
         df.coalesce(1).write.parquet(tmp)
         part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
@@ -207,3 +207,19 @@ def test_customer_stream_lets_the_first_file_decide(spark, tmp_path):
                                   stored, out, str(tmp_path / "ck")))
     new = {r.cpf: r.name for r in spark.read.parquet(out).collect()}
     assert new == {"1": "Yan", "2": "Bia"}
+
+
+def test_receipt_stream_applies_each_file_once(spark, tmp_path):
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    f1 = [("r1.csv", 2, t1, "A", "5"), ("r1.csv", 3, t1, "A", "3"), ("r1.csv", 4, t1, "N", "2")]
+    f2 = [("r2.csv", 2, t2, "A", "1"), ("r2.csv", 3, t2, "N", "1,5"), ("r2.csv", 4, t2, "N", "4")]
+    landing = str(tmp_path / "landing")
+    _landing(spark, landing, [("r1", f1), ("r2", f2), ("r1 again", f1)], S.SUPPLIER_FEED)
+    products = spark.createDataFrame([("A", "a", d(1))], S.PRODUCTS)
+    run = str(tmp_path / "run")
+    J._run(J.start_restock(landed_stream(spark, landing, "order_feed-*.parquet", S.SUPPLIER_FEED, 1),
+                           products, run, str(tmp_path / "ck")))
+    from stockflow.streaming.sources import latest_batch
+    got = {r.sku: (r.name, r.stock) for r in latest_batch(spark, f"{run}/products").collect()}
+    assert got == {"A": ("a", d(5)), "N": ("Produto N", d(6))}
+    assert [r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()] == ["unreadable quantity"]
