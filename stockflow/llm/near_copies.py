@@ -31,7 +31,7 @@ from stockflow.llm.text import Words, groups, mix64
 from stockflow.operators.lineage import cut_lineage
 
 WORDS = 5
-SKETCH = 48
+SKETCH = 32
 MISS = 1e-6
 
 
@@ -64,8 +64,8 @@ def shingle_profiles(docs: DataFrame, size: int = SKETCH) -> DataFrame:
         profile, "doc_id long, n_shingles long, sum_a long, sum_b long, sketch array<long>")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
-    """(node, shingles): the sorted distinct shingle hashes."""
+def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given nodes: the sorted distinct shingle hashes."""
 
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
@@ -73,10 +73,13 @@ def _full_sets(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": frame["doc_id"].to_numpy(),
                                 "shingles": [np.unique(words.shingles(i, WORDS)).view(np.int64) for i in range(len(texts))]})
 
-    return docs.select("doc_id", "text").mapInPandas(build, "node long, shingles array<long>")
+    # The nodes grow with the documents, so they are never broadcast.
+    wanted = nodes.select(F.col("node").alias("doc_id")).distinct().hint("merge")
+    chosen = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    return cut_lineage(chosen.mapInPandas(build, "node long, shingles array<long>"), "shingle-sets")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach ``percent``, after the union sketch has ruled out most others."""
     side = lambda c: classes.select(F.col("node").alias(c), F.col("sketch").alias(f"sketch_{c}"))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
@@ -87,8 +90,6 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: i
     # A union no larger than the sketch is complete, so its count is exact.
     likely = likely.filter(F.col("common") >= F.element_at(limits, F.col("seen"))).select("a", "b")
     likely = cut_lineage(likely, "likely-pairs")
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    sets = cut_lineage(_full_sets(docs.join(ids, "doc_id", "left_semi")), "shingle-sets")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -159,19 +160,19 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     values = classes.select("node", "n_shingles", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     limits = F.array(*[F.lit(shared_at_least(n, percent)) for n in range(1, SKETCH + 1)])
     lists = cut_lineage(_rarest(values, F.element_at(limits, F.col("size"))), "inverted-lists")
+    sets = _full_sets(docs, lists)
 
     centres = lists.groupBy("value").agg(F.min(F.struct("node", "n_shingles")).alias("centre"))
     fits = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
     near = (lists.join(centres, "value")
             .filter((F.col("centre.node") < F.col("node")) & fits(F.col("centre.n_shingles"), F.col("n_shingles")))
             .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = cut_lineage(_confirmed(near, classes, docs, percent), "near-links")
+    links = cut_lineage(_confirmed(near, classes, sets, percent), "near-links")
     labels = smallest_reachable(links)
 
-    apart = _apart(lists, labels).select(F.col("node").alias("doc_id")).distinct()
-    whole = (_full_sets(docs.join(apart, "doc_id", "left_semi"))
-             .select("node", F.size("shingles").cast("long").alias("n_shingles"), F.size("shingles").alias("size"),
-                     F.explode("shingles").alias("value")))
+    whole = (sets.join(_apart(lists, labels), "node", "left_semi")
+             .select("node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("value"))
+             .withColumn("size", F.col("n_shingles")))
     placed = cut_lineage(_apart(_rarest(whole, F.ceil(F.col("size") * percent / 100)), labels), "lists-apart")
     x, y = placed.alias("x"), placed.alias("y")
     # The first value that two sets share bounds their intersection, and values that no other set has only add to the union.
@@ -182,7 +183,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                    & (F.col("x.node") < F.col("y.node")) & (common * 100 >= union * percent))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, classes, docs, percent)
+    more = _confirmed(rest, classes, sets, percent)
     labels = smallest_reachable(links.union(more))
 
     groups_ = (classes.join(labels, "node", "left")
