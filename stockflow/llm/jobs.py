@@ -2,15 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockflow.llm.language import identify_language, train_language_model
 from stockflow.llm.near_copies import near_copy_groups
+from stockflow.llm.quality import quality_report
+from stockflow.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(count: int, number: int) -> Column:
+    """Whether a document lies in the given one of ``count`` folds, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % count == number
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; one fold of five is held out from training."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = train_toxicity(docs, labels.filter(~_fold(5, 0)))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", _fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one fold of four is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    model = train_language_model(docs.filter(~_fold(4, 2)))
+    return (identify_language(docs.select("doc_id", "text"), model)
+            .select("doc_id", _fold(4, 2).alias("held_out"), "lang_pred", "score"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets overlap by at least 85 percent."""
     return near_copy_groups(_table(spark, data_dir, "documents"), percent=85)
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, repetition and perplexity of every document, and whether it is kept."""
+    return quality_report(_table(spark, data_dir, "documents"))
