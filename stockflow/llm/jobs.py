@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.contamination import find_contamination
 from stockflow.llm.language import identify_language, train_language_model
+from stockflow.llm.mixing import mix_sources
 from stockflow.llm.near_copies import near_copy_groups
 from stockflow.llm.quality import quality_report
+from stockflow.llm.repeats import remove_repeats
+from stockflow.llm.secrets import example_findings, find_candidates, judge_candidates, train_secret_filter
 from stockflow.llm.toxicity import score_toxicity, train_toxicity
+from stockflow.llm.url_rules import judge_urls
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +51,33 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, repetition and perplexity of every document, and whether it is kept."""
     return quality_report(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 1, 2 and 3 takes."""
+    return (mix_sources(_table(spark, data_dir, "documents"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule that decides about every page's url, and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-like string of the documents with the forest's verdict; the string itself appears only as its hash."""
+    model = train_secret_filter(example_findings(spark))
+    found = judge_candidates(find_candidates(_table(spark, data_dir, "documents")), model)
+    return found.select("doc_id", "position", F.length("candidate").alias("length"),
+                        F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items."""
+    return find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once the 50-byte strings of earlier documents are gone."""
+    return remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")

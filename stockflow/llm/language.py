@@ -43,7 +43,7 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Fit on every row of ``labelled`` (text, lang) with both values; raises ValueError without any."""
+    """Fit on every row of ``labelled`` (text, lang) with both values; without any, every text is ``und``."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -63,7 +63,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     rows = (labelled.select("text", "lang").dropna().mapInPandas(count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     if rows.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     labels = sorted(rows["lang"].unique())
     column = rows["lang"].map({lang: i for i, lang in enumerate(labels)}).to_numpy()
     is_gram = (rows["bucket"] >= 0).to_numpy()
@@ -85,6 +85,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         labels = np.array([*model.labels, "und"], dtype=object)
         for frame, texts in groups(frames):
+            if not model.labels:
+                yield frame[other].assign(lang_pred="und", score=0.0)
+                continue
             two, three, first = _grams(texts)
             totals = np.add.reduceat(model.weights[two] + model.weights[three], first, axis=0, dtype=np.float64)
             totals += model.priors

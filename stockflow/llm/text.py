@@ -7,11 +7,13 @@ feed and carriage return, so Unicode spaces stay inside words.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 
 GROUP_CHARS = 1_000_000
+BLANKS = " \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _BYTE_CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
@@ -63,7 +65,7 @@ class Words:
         split = [(t.encode("utf-8", "replace").lower() if lower else t.encode("utf-8", "replace")).split()
                  for t in texts]
         self.first = np.concatenate([[0], np.cumsum([len(s) for s in split], dtype=np.int64)])
-        joined = b" ".join(w for s in split for w in s)
+        joined = b" ".join(chain.from_iterable(split))
         data = np.frombuffer(joined, dtype=np.uint8)
         gaps = np.flatnonzero(data == 32)
         if self.first[-1]:

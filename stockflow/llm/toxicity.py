@@ -146,7 +146,7 @@ def fit_network(x: np.ndarray, y: np.ndarray, epochs: int = 12, seed: int = 7) -
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic), at most ``max_docs`` of each label by id hash.
 
-    Raises ValueError unless both labels occur.
+    Unless both labels occur, nothing scores as toxic.
     """
     key = F.xxhash64("doc_id")
     known = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -172,7 +172,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS)
     hits[0, found["bucket"]], hits[1, found["bucket"]] = found["clean"], found["toxic"]
     n = hits[:, -1]
     if not n.all():
-        raise ValueError("toxicity needs labelled documents of both kinds")
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), {})
 
     def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         rate = n[1] / n.sum()
@@ -205,10 +205,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS)
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Append ``score`` (0 to 1) to every row of ``docs``; texts without a word score 0."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score", keep_text: bool = False) -> DataFrame:
+    """Append a score (0 to 1) to every row of ``docs``; texts without a word score 0.
+
+    The text itself is only returned with ``keep_text``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    other = [c for c in docs.columns if c not in ("text", "score")]
+    other = [c for c in docs.columns if c != name and (keep_text or c != "text")]
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
@@ -216,7 +219,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             split = [_WORD.findall(t.lower()) for t in texts]
             sizes = np.array([len(s) for s in split])
             out = np.zeros(len(texts))
-            if sizes.sum():
+            if sizes.sum() and model.weights:
                 ids, distinct = pd.factorize(np.array([w for s in split for w in s], dtype=object))
                 x = np.concatenate([model.inputs(list(distinct)), np.zeros((1, INPUTS), np.float32)])
                 ids = np.append(ids, np.full(WINDOW, len(distinct)))
@@ -230,7 +233,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 words = np.where(inside < sizes[owner], ids[np.minimum(inside + first[owner], len(ids) - 1)], len(distinct))
                 logits = np.concatenate([_forward(model.weights, x[words[:, k:k + 4096]])[0] for k in range(0, len(owner), 4096)])
                 out[has] = _sigmoid(np.maximum.reduceat(logits.astype(float), np.cumsum(n) - n))
-            yield frame[other].assign(score=out)
+            yield frame[other].assign(**{name: out})
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in other)
-    return docs.select(*other, "text").mapInPandas(score, f"{fields}, score double")
+    return docs.select(*other, *(() if keep_text else ("text",))).mapInPandas(score, f"{fields}, `{name}` double")
