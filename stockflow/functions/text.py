@@ -12,16 +12,17 @@ from pyspark.sql import types as T
 
 from stockflow.sources import schemas as S
 
+# Patterns end with \z, as $ would also match before a final line break.
 # A readable feed number after comma clean-up: optional spaces, optional sign,
 # digits, optionally a point and one to eight digits, optional spaces.
-FEED_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]{1,8})? *$"
+FEED_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]{1,8})? *\z"
 # A readable supplier quantity: as above, but any number of decimals.
-RECEIPT_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+RECEIPT_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # Purchase dates: a bare ISO date or an ISO date and time.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Exactly eleven ASCII digits: a well-formed taxpayer number after clean-up.
-CPF_DIGITS_PATTERN = r"^[0-9]{11}$"
+CPF_DIGITS_PATTERN = r"^[0-9]{11}\z"
 
 # Parse types: exact enough that a stored value never loses a digit and the
 # product of quantity and price, decimal(38,16), is exact.

@@ -4,15 +4,12 @@ everything an allocation writes (ledger, purchase requests, statuses, stock).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as A
 from stockflow.operators import ledger as L
 from stockflow.plans.common import run_timestamp, tables
-from stockflow.sources.tables import table_path
 from stockflow.sources import schemas as S
 
 
@@ -20,36 +17,13 @@ def allocation_inputs(spark: SparkSession, state_dir: str):
     return tables(spark, state_dir, "order_book", "order_book_lines", "product_stock")
 
 
-_SHARED: dict = {}
-
-
-def _input_signature(state_dir: str) -> tuple | None:
-    """Identity of the allocation inputs on a local file system; None elsewhere."""
-    sig = []
-    for name in ("order_book", "order_book_lines", "product_stock"):
-        path = table_path(state_dir, name)
-        if not os.path.exists(path):
-            return None
-        st = os.stat(path)
-        sig.append((os.path.abspath(path), st.st_mtime_ns, st.st_size))
-    return tuple(sig)
-
-
 def run_allocation(spark: SparkSession, state_dir: str) -> A.Allocation:
-    """Allocate the new orders of a state folder.
+    """Allocate the new orders of a state folder as it stands now.
 
-    Several reports need the same verdicts, so one session computes them once
-    per unchanged input and shares the (materialised) result.
+    A caller that wants several outputs passes one result to the functions in
+    ``stockflow.operators.ledger``.
     """
-    sig = _input_signature(state_dir)
-    key = (spark.sparkContext.applicationId, sig)
-    if sig is not None and key in _SHARED:
-        return _SHARED[key]
-    orders, items, products = allocation_inputs(spark, state_dir)
-    alloc = A.allocate(orders, items, products)
-    if sig is not None:
-        _SHARED[key] = alloc
-    return alloc
+    return A.allocate(*allocation_inputs(spark, state_dir))
 
 
 def prioritize_new_orders(spark: SparkSession, state_dir: str) -> DataFrame:

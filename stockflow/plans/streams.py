@@ -47,10 +47,7 @@ def stream_daily_value_with_lateness(spark: SparkSession, state_dir: str) -> Dat
     """Daily order value by purchase day, closing each day seven days after it ends."""
     run = work_path(spark, "stream-daily")
     J._run(J.start_daily_value(order_stream(spark, state_dir), f"{run}/daily", f"{run}/checkpoint"))
-    out = latest_batch(spark, f"{run}/daily")
-    if out is None:
-        return spark.createDataFrame([], "day date, lines bigint, value decimal(38,2), dropped_late bigint")
-    return out.select("day", "lines", "value", "dropped_late")
+    return J.daily_value(spark, f"{run}/daily")
 
 
 def stream_load_customers(spark: SparkSession, state_dir: str) -> DataFrame:

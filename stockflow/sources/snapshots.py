@@ -1,9 +1,9 @@
 """Versioned snapshots of the six stored tables.
 
-A snapshot folder holds one Parquet folder per table and, written last, a
-``_manifest`` table listing every table with its row count.  Readers accept
-only folders with a manifest, so a half-written snapshot is never seen: the
-manifest is the commit.
+A snapshot folder holds a folder for each attempt to write it: one Parquet
+folder per table and, written last, a ``manifest`` table listing every table
+with its row count.  Readers take the attempt that has a finished manifest, so
+a half-written one is never seen and never in the way of the next.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockflow.sources import schemas as S
 from stockflow.sources.tables import State
 
-MANIFEST = "_manifest"
+MANIFEST = "manifest"
 
 
 def _path(spark: SparkSession, path: str):
@@ -36,8 +36,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def _committed_attempt(spark: SparkSession, snapshot_dir: str) -> str | None:
+    p, fs = _path(spark, snapshot_dir)
+    if not fs.exists(p):
+        return None
+    attempts = sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+    return next((a for a in attempts if exists(spark, f"{a}/{MANIFEST}/_SUCCESS")), None)
+
+
 def is_committed(spark: SparkSession, snapshot_dir: str) -> bool:
-    return exists(spark, f"{snapshot_dir}/{MANIFEST}/_SUCCESS")
+    return _committed_attempt(spark, snapshot_dir) is not None
 
 
 def new_version_dir(root: str) -> str:
@@ -46,11 +54,12 @@ def new_version_dir(root: str) -> str:
 
 
 def publish(state: State, snapshot_dir: str) -> DataFrame:
-    """Write the six tables into ``snapshot_dir`` (which must not exist), then
-    the manifest.  Returns the manifest: (table_name, row_count)."""
+    """Write the six tables into a new attempt in ``snapshot_dir`` (which must not
+    be committed), then the manifest.  Returns the manifest: (table_name, row_count)."""
     spark = state.customers.sparkSession
-    if exists(spark, snapshot_dir):
-        raise FileExistsError(f"snapshot folder already exists: {snapshot_dir}")
+    if is_committed(spark, snapshot_dir):
+        raise FileExistsError(f"snapshot is already committed: {snapshot_dir}")
+    snapshot_dir = f"{snapshot_dir}/attempt-{uuid.uuid4().hex[:12]}"
     counts = []
     for logical, df in state.items():
         target = f"{snapshot_dir}/{logical}"
@@ -63,12 +72,13 @@ def publish(state: State, snapshot_dir: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> State:
     """The six tables of a committed snapshot, with their declared schemas."""
-    if not is_committed(spark, snapshot_dir):
+    attempt = _committed_attempt(spark, snapshot_dir)
+    if attempt is None:
         raise FileNotFoundError(f"no committed snapshot in {snapshot_dir}")
     tables = {}
     for logical, stored in S.STATE_TABLES.items():
         schema = S.STORED_TABLES[stored][0]
-        df = spark.read.parquet(f"{snapshot_dir}/{logical}")
+        df = spark.read.parquet(f"{attempt}/{logical}")
         tables[logical] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return State(**tables)
 

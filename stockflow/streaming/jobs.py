@@ -3,23 +3,19 @@ registration and supplier restock, file by file as files land."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators import intake as I
 from stockflow.operators import stock as ST
+from stockflow.operators.lineage import cut_lineage
 from stockflow.sources import schemas as S
 from stockflow.streaming.sources import batches_before, latest_batch_before, write_batch
 
 STAGED_STREAM_COLUMNS = ["file_name", "line_no", "landed_at", "order_id", "order_item_id", "purchase_date", "cpf",
                          "sku", "product_name", "quantity_purchased", "item_price"]
 
-# How long (in landing time) the de-duplication state remembers a landed line.
-# Copies of a file share its landing time, so a copy arriving later than this
-# is older than the watermark and is dropped as well.
-DEDUP_STATE_TTL = "1 day"
-
 # A purchase day closes seven days after it ends; later lines are too late.
 DAY_CLOSE_AFTER_DAYS = 8
 
@@ -31,48 +27,58 @@ def _run(query: StreamingQuery) -> None:
         raise error
 
 
-def staged_lines(stream: DataFrame) -> DataFrame:
-    """Cleaned landed lines, each (file_name, line_no) once, with bounded state."""
-    cleaned = I.clean_order_feed(stream).select(STAGED_STREAM_COLUMNS)
-    # Watermarks need a zoned timestamp; the landing time is read in the session zone.
-    clocked = cleaned.withColumn("_landed_clock", F.col("landed_at").cast("timestamp"))
-    return (clocked.withWatermark("_landed_clock", DEDUP_STATE_TTL)
-            .dropDuplicates(["file_name", "line_no", "_landed_clock"])
-            .drop("_landed_clock"))
+def _new_lines(batch: DataFrame, sink: str, batch_id: int, key_type: str = "file_name string, line_no long, landed_on date") -> DataFrame:
+    """The batch's landed lines that no earlier micro-batch wrote to ``sink``, each once.
+
+    ``sink`` is partitioned by landing day, and copies of a line share theirs,
+    so only the days of this batch are read.
+    """
+    lines = I.one_per_landing(batch).withColumn("landed_on", F.to_date("landed_at"))
+    days = lines.select("landed_on").distinct()
+    known = batches_before(batch.sparkSession, sink, batch_id, key_type).join(days, "landed_on", "left_semi")
+    return lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+
+
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_stage_order_feed(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append every landed line once to the Parquet table ``sink`` (exactly once
-    through the file sink's commit log and the checkpoint)."""
-    writer = (staged_lines(stream).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    """Append every landed line once to the Parquet table ``sink``, whenever it lands."""
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        lines = _new_lines(I.clean_order_feed(batch), sink, batch_id)
+        write_batch(lines.select(*STAGED_STREAM_COLUMNS, "landed_on"), sink, batch_id, "landed_on")
 
+    return _start(stream, stage, checkpoint, available_now)
 
-def daily_value(stream: DataFrame) -> DataFrame:
-    """Per purchase day: lines landed in time, their value, and lines too late.
+
+def start_daily_value(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Add each micro-batch's new lines to the daily values; ``daily_value`` reads them.
 
     A line counts when it lands no later than seven days after its purchase
-    day ends; the aggregate state is one row per day.
+    day ends.  ``sink`` holds the keys of all lines and a row per day and batch.
     """
-    typed = I.typed_lines(staged_lines(stream)).filter(F.col("purchased_at").isNotNull())
-    day = F.to_date("purchased_at")
-    closes = F.date_add(day, DAY_CLOSE_AFTER_DAYS).cast("timestamp_ntz")
-    on_time = F.col("landed_at") <= closes
-    return typed.groupBy(day.alias("day")).agg(
-        F.count(F.when(on_time, 1)).alias("lines"),
-        F.sum(F.when(on_time, F.col("line_value"))).cast("decimal(38,2)").alias("value"),
-        F.count(F.when(~on_time, 1)).alias("dropped_late"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = cut_lineage(_new_lines(I.clean_order_feed(batch), f"{sink}/lines", batch_id), "stream-lines")
+        typed = I.typed_lines(lines).filter(F.col("purchased_at").isNotNull())
+        day = F.to_date("purchased_at")
+        on_time = F.col("landed_at") <= F.date_add(day, DAY_CLOSE_AFTER_DAYS).cast("timestamp_ntz")
+        days = typed.groupBy(day.alias("day")).agg(
+            F.count(F.when(on_time, 1)).alias("lines"),
+            F.sum(F.when(on_time, F.col("line_value"))).cast("decimal(38,2)").alias("value"),
+            F.count(F.when(~on_time, 1)).alias("dropped_late"))
+        write_batch(days, f"{sink}/days", batch_id)
+        write_batch(lines.select("file_name", "line_no", "landed_on"), f"{sink}/lines", batch_id, "landed_on")
 
+    return _start(stream, add, checkpoint)
 
-def start_daily_value(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Keep the per-day table current: each micro-batch writes the whole (small) result."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(F.col("lines") > 0), sink, batch_id)
 
-    return (daily_value(stream).writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def daily_value(spark: SparkSession, sink: str) -> DataFrame:
+    """Per purchase day: lines landed in time, their value, and lines too late."""
+    days = batches_before(spark, f"{sink}/days", 2 ** 62, "day date, lines long, value decimal(38,2), dropped_late long")
+    return (days.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("value").cast("decimal(38,2)").alias("value"),
+                                    F.sum("dropped_late").alias("dropped_late")).filter("lines > 0"))
 
 
 def start_load_customers(stream: DataFrame, stored: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -93,20 +99,31 @@ def start_load_customers(stream: DataFrame, stored: DataFrame, sink: str, checkp
 
 
 def start_restock(stream: DataFrame, products: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Apply each landed receipt file once: a new products version per micro-batch,
-    a log of applied files, and quarantined rows with their reason."""
+    """Apply landed receipts: a new products version per micro-batch, and quarantined rows with their reason.
+
+    Progress is kept by line.  When more lines of a file arrive, what the file
+    credits is worked out again and only the difference is applied.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        applied_before = batches_before(spark, f"{sink}/applied_files", batch_id, "file_name string")
-        fresh = batch.join(applied_before, "file_name", "left_anti")
+        log = f"{sink}/lines"
+        columns = ["file_name", "line_no", "landed_at", "sku", "quantity_received"]
+        kinds = "file_name string, line_no long, landed_at timestamp_ntz, sku string, quantity_received string, landed_on date"
+        fresh = cut_lineage(_new_lines(batch, log, batch_id, kinds), "stream-receipts")
+        earlier = (batches_before(spark, log, batch_id, kinds).select(columns)
+                   .join(fresh.select("file_name").distinct(), "file_name", "left_semi"))
+        before, _ = ST.applied_receipts(earlier)
+        after, _ = ST.applied_receipts(earlier.unionByName(fresh.select(columns)))
+        _, quarantine = ST.applied_receipts(fresh.select(columns))
+        old = before.select("file_name", "sku", F.col("applied").alias("old"), F.lit(True).alias("known"))
+        change = after.join(old, ["file_name", "sku"], "left").select(
+            "file_name", "sku", F.when(F.col("known"), F.col("applied") - F.col("old")).otherwise(F.col("applied")).alias("applied"))
         current = latest_batch_before(spark, f"{sink}/products", batch_id)
-        result = ST.restock(current if current is not None else products, fresh)
-        write_batch(result.quarantine, f"{sink}/quarantine", batch_id)
-        write_batch(fresh.select("file_name").distinct(), f"{sink}/applied_files", batch_id)
-        write_batch(result.products, f"{sink}/products", batch_id)
+        write_batch(quarantine, f"{sink}/quarantine", batch_id)
+        write_batch(ST.credit(current if current is not None else products, change), f"{sink}/products", batch_id)
+        write_batch(fresh.select(*columns, "landed_on"), log, batch_id, "landed_on")
 
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(stream, apply, checkpoint)
 
 
 def start_process_by_file(stream: DataFrame, stored, run_ts, run_dir: str, checkpoint: str) -> StreamingQuery:

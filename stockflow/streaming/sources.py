@@ -20,15 +20,15 @@ def landed_stream(spark: SparkSession, folder: str, glob: str, schema: StructTyp
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``sink`` as partition ``batch_id``.
+def write_batch(df: DataFrame, sink: str, batch_id: int, *partitions: str) -> None:
+    """Write one micro-batch's rows under ``sink`` as partition ``batch_id`` (within ``partitions``).
 
     A replayed batch overwrites its own partition only, so the sink holds each
     batch once however often it is retried.
     """
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(sink))
+     .partitionBy(*partitions, BATCH_COLUMN).parquet(sink))
 
 
 def batches_before(spark: SparkSession, sink: str, batch_id: int, schema: str | StructType) -> DataFrame:

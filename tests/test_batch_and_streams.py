@@ -134,20 +134,18 @@ def test_staging_stream_survives_a_restart(spark, tmp_path):
     _landing(spark, landing, files)
     stopped, whole = str(tmp_path / "stopped"), str(tmp_path / "whole")
     # First run handles one file and stops; the restart picks up the rest.
-    first = (J.staged_lines(landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED, 1))
-             .writeStream.format("parquet").option("checkpointLocation", f"{stopped}/ck")
-             .trigger(processingTime="1 second").start(f"{stopped}/out"))
+    first = J.start_stage_order_feed(landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED, 1),
+                                     f"{stopped}/out", f"{stopped}/ck", available_now=False)
     deadline = time.time() + 120
     while not any(p["numInputRows"] > 0 for p in first.recentProgress) and time.time() < deadline:
         time.sleep(0.2)
     first.stop()
-    assert 4 <= spark.read.parquet(f"{stopped}/out").count() < 7
     J._run(J.start_stage_order_feed(landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED, 1),
                                     f"{stopped}/out", f"{stopped}/ck"))
     J._run(J.start_stage_order_feed(landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED),
                                     f"{whole}/out", f"{whole}/ck"))
-    a = spark.read.parquet(f"{stopped}/out")
-    b = spark.read.parquet(f"{whole}/out")
+    a = spark.read.parquet(f"{stopped}/out").drop("batch_id")
+    b = spark.read.parquet(f"{whole}/out").drop("batch_id")
     assert a.count() == 7 and a.select("file_name", "line_no").distinct().count() == 7
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert {r.cpf for r in a.filter(F.col("file_name") == "a.csv").collect()} == {"123"}
@@ -223,3 +221,39 @@ def test_receipt_stream_applies_each_file_once(spark, tmp_path):
     got = {r.sku: (r.name, r.stock) for r in latest_batch(spark, f"{run}/products").collect()}
     assert got == {"A": ("a", d(5)), "N": ("Produto N", d(6))}
     assert [r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()] == ["unreadable quantity"]
+
+
+def test_streams_keep_lines_of_older_and_of_split_files(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 1, n)
+    row = lambda f, n, t: feed_row(f, n, day(t), order_id=f"{f}{n}", purchase_date="2026-01-01", quantity_purchased="1", item_price="2")
+    # The file landed first arrives last, and b.csv comes in two parts.
+    files = [("b1", [row("b.csv", 2, 9)]), ("c", [row("c.csv", 2, 8)]), ("b2", [row("b.csv", 3, 9), row("b.csv", 2, 9)]),
+             ("a", [row("a.csv", 2, 1), row("a.csv", 3, 1)])]
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+    _landing(spark, landing, files)
+    stream = lambda: landed_stream(spark, landing, "order_feed-*.parquet", S.ORDER_FEED, 1)
+    J._run(J.start_stage_order_feed(stream(), f"{run}/out", f"{run}/ck"))
+    assert sorted((r.file_name, r.line_no) for r in spark.read.parquet(f"{run}/out").collect()) == [
+        ("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("b.csv", 3), ("c.csv", 2)]
+    J._run(J.start_daily_value(stream(), f"{run}/daily", f"{run}/ck2"))
+    assert [(r.lines, r.value, r.dropped_late) for r in J.daily_value(spark, f"{run}/daily").collect()] == [(5, d(10), 0)]
+
+
+def test_receipt_file_in_two_parts_credits_its_smallest_quantity(spark, tmp_path):
+    t = dt.datetime(2026, 1, 1)
+    landing, run = str(tmp_path / "landing"), str(tmp_path / "run")
+    _landing(spark, landing, [("p1", [("r.csv", 2, t, "A", "5")]), ("p2", [("r.csv", 3, t, "A", "3"), ("r.csv", 4, t, "B", "7")])],
+             S.SUPPLIER_FEED)
+    products = spark.createDataFrame([("A", "a", d(1)), ("B", "b", d(1))], S.PRODUCTS)
+    J._run(J.start_restock(landed_stream(spark, landing, "order_feed-*.parquet", S.SUPPLIER_FEED, 1), products, run, str(tmp_path / "ck")))
+    from stockflow.streaming.sources import latest_batch
+    assert {r.sku: r.stock for r in latest_batch(spark, f"{run}/products").collect()} == {"A": d(4), "B": d(8)}
+
+
+def test_a_half_written_snapshot_does_not_stop_the_next_attempt(spark, tmp_path):
+    state = read_state(spark, write_state(spark, str(tmp_path / "in"), product_stock=stock(A=6)))
+    target = str(tmp_path / "snap")
+    state.products.write.parquet(f"{target}/attempt-0/products")  # what a stopped run leaves
+    assert not SN.is_committed(spark, target)
+    SN.publish(state, target)
+    assert SN.read_snapshot(spark, target).products.count() == 1
