@@ -129,7 +129,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     passages = cut_lineage(cut_passages(items), "passages")
     seen, n_docs = document_frequencies(docs)
-    idf = np.log((n_docs + 1) / (seen + 0.5)).clip(0.01).astype(np.float32)
+    # A word that no document has can't help to find one.
+    idf = np.where(seen > 0, np.log((n_docs + 1) / (seen + 0.5)), 0).clip(0.01).astype(np.float32)
     basis = latent_space(passages, idf)
     n = passages.count()
     slices = max(1, -(-n // BATCH))

@@ -6,7 +6,7 @@ probability.  The flight phase moves these probabilities, three documents at a
 time, along directions that change neither the number of documents nor that of
 words, until all but two per block are 0 or 1.  What blocks leave over flies
 again in fewer blocks, until each source has at most two documents left, which
-the landing rounds to the nearest total.
+the landing rounds to the nearest totals.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from stockflow.operators.lineage import cut_lineage
 from stockflow.operators.numbering import number_rows
 
 BLOCK = 4096
+LANDING = 8  # decided documents that the landing may change
 MOST_COPIES = 3
 
 
@@ -57,7 +58,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 def fly(chance: list[float], size: list[int], seed: int, land: bool) -> list[float]:
     """Round probabilities to 0 or 1 with their sum and their size-weighted sum unchanged.
 
-    At most two stay between; ``land`` rounds these to the nearest total of sizes.
+    At most two stay between.  ``land`` rounds these, and chooses a few others of
+    all sizes anew with them, for the nearest totals.
     """
     rng, p, active = random.Random(seed), list(chance), []
     for i in range(len(p)):
@@ -77,11 +79,17 @@ def fly(chance: list[float], size: list[int], seed: int, land: bool) -> list[flo
                 p[k] = float(round(p[k]))
         active = [k for k in active if 0 < p[k] < 1]
     if land and active:
-        wanted = sum(p[k] * size[k] for k in active)
-        choices = [[(n >> j) & 1 for j in range(len(active))] for n in range(2 ** len(active))]
-        best = min(choices, key=lambda c: abs(sum(x * size[k] for x, k in zip(c, active)) - wanted))
-        for k, x in zip(active, best):
-            p[k] = float(x)
+        others = [k for k in range(len(p)) if 0 < chance[k] < 1 and k not in active]
+        active += others[::-(-len(others) // LANDING) or 1]
+        wanted, count, mean = sum(p[k] * size[k] for k in active), sum(p[k] for k in active), sum(size) / len(size)
+
+        def error(choice: int) -> float:
+            taken = [k for j, k in enumerate(active) if choice >> j & 1]
+            return abs(sum(size[k] for k in taken) - wanted) + 0.1 * mean * abs(len(taken) - count)
+
+        best = min(range(2 ** len(active)), key=error)
+        for j, k in enumerate(active):
+            p[k] = float(best >> j & 1)
     return p
 
 

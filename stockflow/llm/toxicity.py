@@ -39,6 +39,7 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     five = four + chars[4:] * _MULT[4]
     fold = lambda h: ((h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(12)
     grams = np.stack([fold(four), fold(five ^ np.uint32(0x5BD1E995))], axis=1)
+    grams[chars[:n] == 0] = 0  # what starts between words would reach into the next one
     powers = np.arange(len(chars) - 4, dtype=np.uint32) - np.repeat(first, np.diff(np.append(first, n))).astype(np.uint32)
     whole = np.add.reduceat((chars[:n] + np.uint32(7)) * (powers * np.uint32(2) + np.uint32(1)) * (chars[:n] ^ _MULT[0]), first, dtype=np.uint32)
     return fold(whole ^ np.uint32(0x3C6EF372)), grams, first
@@ -119,8 +120,9 @@ def _gradients(p: dict[str, np.ndarray], kept: dict, error: np.ndarray) -> dict[
     return g
 
 
-def fit_network(x: np.ndarray, y: np.ndarray, epochs: int = 12, seed: int = 7) -> dict[str, np.ndarray]:
-    """Train on windows x (steps, windows, inputs) with labels y by Adam; both labels weigh the same."""
+def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 450, seed: int = 7) -> dict[str, np.ndarray]:
+    """Train on windows x (steps, windows, inputs) with labels y by about ``steps`` steps of Adam; both labels weigh the same."""
+    epochs = -(-steps // max(1, len(y) // 256))
     rng = np.random.default_rng(seed)
     new = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     p = {"a": new(2 * HIDDEN), "o": new(2 * HIDDEN), "c": np.zeros(1, np.float32)}
@@ -152,44 +154,47 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS)
     known = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.filter(F.col("toxic") == y).orderBy(key, "doc_id").limit(max_docs) for y in (0, 1)]
     # At most 2 * max_docs rows.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select(
+        "text", "toxic", F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).cast("int").alias("half"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hits = np.zeros((2, BUCKETS + 1), np.int64)
+        hits = np.zeros((4, BUCKETS + 1), np.int32)
         for frame, texts in groups(frames):
-            for text, y in zip(texts, frame["toxic"]):
+            for text, y in zip(texts, 2 * frame["half"] + frame["toxic"]):
                 words = list(set(_WORD.findall(text.lower())))
                 hits[y, BUCKETS] += 1
                 if words:
                     whole, grams, _ = _features(words)
                     hits[y, np.unique(np.concatenate([whole, grams.ravel()]))] += 1
         used = np.flatnonzero(hits.any(axis=0))
-        yield pd.DataFrame({"bucket": used, "clean": hits[0, used], "toxic": hits[1, used]})
-
-    found = (sample.mapInPandas(count, "bucket int, clean long, toxic long").groupBy("bucket")
-             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
-    hits = np.zeros((2, BUCKETS + 1))
-    hits[0, found["bucket"]], hits[1, found["bucket"]] = found["clean"], found["toxic"]
-    n = hits[:, -1]
+        yield pd.DataFrame({"bucket": used, **{f"n{i}": hits[i, used] for i in range(4)}})
+
+    kinds = [f"n{i}" for i in range(4)]
+    found = (sample.mapInPandas(count, "bucket int, " + ", ".join(f"{k} long" for k in kinds)).groupBy("bucket")
+             .agg(*[F.sum(k).alias(k) for k in kinds]).toPandas())
+    halves = np.zeros((2, 2, BUCKETS + 1))
+    halves[:, :, found["bucket"]] = found[kinds].to_numpy(float).T.reshape(2, 2, -1)
+    n = halves.sum(axis=0)[:, -1]
     if not n.all():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), {})
 
-    def log_odds(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        rate = n[1] / n.sum()
+    def log_odds(hits: np.ndarray) -> np.ndarray:
+        clean, toxic = hits[:, :-1]
+        rate = (hits[1, -1] + 1) / (hits[:, -1].sum() + 2)
         return (np.log((toxic + 4 * rate) / (clean + 4 * (1 - rate))) - np.log(rate / (1 - rate))).astype(np.float32)
 
-    model = ToxicityModel(log_odds(hits[0, :-1], hits[1, :-1]), {})
-    # For training, a document's own label doesn't count as evidence.
-    without = [log_odds(np.maximum(hits[0, :-1] - (y == 0), 0), np.maximum(hits[1, :-1] - (y == 1), 0)) for y in (0, 1)]
+    model = ToxicityModel(log_odds(halves.sum(axis=0)), {})
+    # The network learns on each half with the evidence of the other, where a document's own label doesn't count.
+    without = [log_odds(halves[1]), log_odds(halves[0])]
     shared = docs.sparkSession.sparkContext.broadcast(without)
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The window with the most evidence of each document, and one from elsewhere in each clean one."""
         for frame, texts in groups(frames):
-            for text, y in zip(texts, frame["toxic"]):
+            for text, y, half in zip(texts, frame["toxic"], frame["half"]):
                 words = _WORD.findall(text.lower())
                 if words:
-                    x = ToxicityModel(shared.value[y], {}).inputs(words)
+                    x = ToxicityModel(shared.value[half], {}).inputs(words)
                     top = int(x.sum(axis=1).argmax())
                     places = {max(0, min(top - top * 7919 % WINDOW, len(x) - WINDOW))}
                     if y == 0:
