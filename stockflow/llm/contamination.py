@@ -71,12 +71,17 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds:
     whose rows Spark sums over all partitions.
     """
     spark = passages.sparkSession
-    basis = np.random.default_rng(11).standard_normal((BUCKETS, rank)).astype(np.float32)
+    used, basis = np.zeros(0, np.int64), np.zeros((0, rank), np.float32)
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast((idf, basis))
+        # Only words of passages have a row; the random start is drawn where it is used.
+        shared = spark.sparkContext.broadcast((idf, used, basis))
 
         def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            idf, basis = shared.value
+            idf, rows, values = shared.value
+            basis = np.random.default_rng(11).standard_normal((BUCKETS, rank), dtype=np.float32)
+            if len(rows):
+                basis[:] = 0
+                basis[rows] = values
             total = np.zeros_like(basis)
             for frame in frames:
                 for text in frame["passage"]:
@@ -88,11 +93,15 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds:
 
         rows = (passages.select("passage").mapInPandas(multiply, "bucket int, place int, value double")
                 .groupBy("bucket", "place").agg(F.sum("value").alias("value")).toPandas())
-        basis = np.zeros((BUCKETS, rank))
-        basis[rows["bucket"], rows["place"]] = rows["value"]
-        basis = np.linalg.qr(basis)[0].astype(np.float32)
-        basis[~np.isin(np.arange(BUCKETS), rows["bucket"].unique())] = 0
-    return basis
+        used, at = np.unique(rows["bucket"].to_numpy(np.int64), return_inverse=True)
+        # At least ``rank`` rows, so that the basis keeps its width.
+        sums = np.zeros((max(len(used), rank), rank), np.float32)
+        sums[at, rows["place"]] = rows["value"]
+        basis = np.linalg.qr(sums)[0][:len(used)]
+        shared.unpersist()
+    full = np.zeros((BUCKETS, rank), np.float32)
+    full[used] = basis
+    return full
 
 
 def common_in_order(a: list[bytes], b: list[bytes]) -> int:
@@ -153,12 +162,15 @@ def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, basis: np.
         rare.append(set(words[:ANSWER_TERMS]))
     kept = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     latent /= kept * kept  # a cosine then counts against the part of the passage that lies in the space
+    known = np.flatnonzero(basis.any(axis=1))
+    row_of = np.zeros(BUCKETS + 1, np.int32)
+    row_of[known] = np.arange(1, len(known) + 1)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (passages["item_id"].tolist(), split, rare, latent, np.append(idf, np.float32(0)),
-         np.vstack([basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32)])))
+        (passages["item_id"].tolist(), split, rare, latent, np.append(idf, np.float32(0)), row_of,
+         np.vstack([np.zeros((1, basis.shape[1]), np.float32), basis[known] * idf[known, None]])))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, split, rare, latent, weights, vectors = shared.value
+        items, split, rare, latent, weights, row_of, vectors = shared.value
         for frame, texts in groups(frames, max_chars=300_000):
             words = Words(texts, lower=True)
             sizes = np.diff(words.first)
@@ -174,7 +186,7 @@ def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, basis: np.
             buckets = np.append(_buckets(words), BUCKETS)
             buckets = buckets[np.where(inside < words.first[owner + 1][:, None], inside, len(buckets) - 1)]
             sums = np.zeros((len(owner), latent.shape[1]), np.float32)
-            for step in buckets.T:
+            for step in row_of[buckets].T:
                 sums += vectors[step]
             squares = (weights[buckets] ** 2).sum(axis=1)
             more = np.append(owner[1:] == owner[:-1], False)
