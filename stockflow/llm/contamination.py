@@ -64,8 +64,8 @@ def _weighted(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return used, weight / max(np.linalg.norm(weight), 1e-9)
 
 
-def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 2) -> np.ndarray:
-    """BUCKETS x rank: an orthonormal basis of the passages' main directions.
+def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """An orthonormal basis of the passages' main directions: each bucket's row, and the rows (row 0 is zero).
 
     Each round multiplies the basis by the passages' matrix and its transpose,
     whose rows Spark sums over all partitions.
@@ -99,9 +99,9 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds:
         sums[at, rows["place"]] = rows["value"]
         basis = np.linalg.qr(sums)[0][:len(used)]
         shared.unpersist()
-    full = np.zeros((BUCKETS, rank), np.float32)
-    full[used] = basis
-    return full
+    row_of = np.zeros(BUCKETS + 1, np.int32)
+    row_of[used] = np.arange(1, len(used) + 1)
+    return row_of, np.vstack([np.zeros((1, rank), np.float32), basis])
 
 
 def common_in_order(a: list[bytes], b: list[bytes]) -> int:
@@ -140,34 +140,32 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     seen, n_docs = document_frequencies(docs)
     # A word that no document has can't help to find one.
     idf = np.where(seen > 0, np.log((n_docs + 1) / (seen + 0.5)), 0).clip(0.01).astype(np.float32)
-    basis = latent_space(passages, idf)
+    space = latent_space(passages, idf)
     n = passages.count()
     slices = max(1, -(-n // BATCH))
     found = None
     for i in range(slices):
         part = passages if slices == 1 else passages.filter(F.pmod(F.xxhash64("item_id", "part"), F.lit(slices)) == i)
         # At most about BATCH passages of at most 32 words.
-        hits = _search(docs, part.toPandas(), idf, basis)
+        hits = _search(docs, part.toPandas(), idf, *space)
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("share").alias("share"))
 
 
-def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, basis: np.ndarray) -> DataFrame:
+def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, row_of: np.ndarray, basis: np.ndarray) -> DataFrame:
     split = [p.encode("utf-8", "replace").lower().split() for p in passages["passage"]]
     latent, rare = np.zeros((len(split), basis.shape[1]), np.float32), []
     for i, text in enumerate(passages["passage"]):
         used, weight = _weighted(text, idf)
-        latent[i] = weight @ basis[used]
+        latent[i] = weight @ basis[row_of[used]]
         words = sorted(set(split[i]), key=lambda w: (-idf[_buckets(Words([w.decode("utf-8", "replace")], lower=True))[0]], w))
         rare.append(set(words[:ANSWER_TERMS]))
     kept = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     latent /= kept * kept  # a cosine then counts against the part of the passage that lies in the space
-    known = np.flatnonzero(basis.any(axis=1))
-    row_of = np.zeros(BUCKETS + 1, np.int32)
-    row_of[known] = np.arange(1, len(known) + 1)
+    known = np.flatnonzero(row_of)
     shared = docs.sparkSession.sparkContext.broadcast(
         (passages["item_id"].tolist(), split, rare, latent, np.append(idf, np.float32(0)), row_of,
-         np.vstack([np.zeros((1, basis.shape[1]), np.float32), basis[known] * idf[known, None]])))
+         basis * np.append(np.float32(0), idf[known])[:, None]))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items, split, rare, latent, weights, row_of, vectors = shared.value

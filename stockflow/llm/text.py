@@ -49,7 +49,7 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def _power(name: str, base: int, n: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or len(have) < n:
-        factors = np.full(max(n, 2 * GROUP_CHARS), base, dtype=np.uint64)
+        factors = np.full(max(2 * n, 1 << 16), base, dtype=np.uint64)
         factors[0] = 1
         have = _powers[name] = np.multiply.accumulate(factors)
     return have[:n]
