@@ -51,7 +51,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         yield pd.DataFrame({"bucket": used, "n": hits[used]})
 
     rows = (docs.select("text").mapInPandas(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     hits = np.zeros(BUCKETS + 1)
     hits[rows["bucket"]] = rows["n"]
     return hits[:BUCKETS], int(hits[BUCKETS])
@@ -92,7 +92,7 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds:
                                 "value": total[used].ravel().astype(float)})
 
         rows = (passages.select("passage").mapInPandas(multiply, "bucket int, place int, value double")
-                .groupBy("bucket", "place").agg(F.sum("value").alias("value")).toPandas())
+                .groupBy("bucket", "place").agg(F.sum("value").alias("value")).toArrow().to_pandas())
         used, at = np.unique(rows["bucket"].to_numpy(np.int64), return_inverse=True)
         # At least ``rank`` rows, so that the basis keeps its width.
         sums = np.zeros((max(len(used), rank), rank), np.float32)
@@ -147,7 +147,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     for i in range(slices):
         part = passages if slices == 1 else passages.filter(F.pmod(F.xxhash64("item_id", "part"), F.lit(slices)) == i)
         # At most about BATCH passages of at most 32 words.
-        hits = _search(docs, part.toPandas(), idf, *space)
+        hits = _search(docs, part.toArrow().to_pandas(), idf, *space)
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("share").alias("share"))
 

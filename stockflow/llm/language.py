@@ -61,7 +61,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
                                 "n": np.append(values[used], texts_of[lang])})
 
     rows = (labelled.select("text", "lang").dropna().mapInPandas(count, "lang string, bucket int, n long")
-            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     if rows.empty:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     labels = sorted(rows["lang"].unique())

@@ -171,7 +171,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS)
 
     kinds = [f"n{i}" for i in range(4)]
     found = (sample.mapInPandas(count, "bucket int, " + ", ".join(f"{k} long" for k in kinds)).groupBy("bucket")
-             .agg(*[F.sum(k).alias(k) for k in kinds]).toPandas())
+             .agg(*[F.sum(k).alias(k) for k in kinds]).toArrow().to_pandas())
     halves = np.zeros((2, 2, BUCKETS + 1))
     halves[:, :, found["bucket"]] = found[kinds].to_numpy(float).T.reshape(2, 2, -1)
     n = halves.sum(axis=0)[:, -1]
@@ -204,7 +204,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS)
                         part[:len(x[at:at + WINDOW])] = x[at:at + WINDOW]
                         yield pd.DataFrame({"x": [part.tobytes()], "toxic": [y]})
 
-    rows = sample.mapInPandas(windows, "x binary, toxic int").toPandas().sort_values(["toxic", "x"])
+    rows = sample.mapInPandas(windows, "x binary, toxic int").toArrow().to_pandas().sort_values(["toxic", "x"])
     x = np.stack([np.frombuffer(b, np.float32).reshape(WINDOW, INPUTS) for b in rows["x"]], axis=1)
     model.weights = fit_network(x, rows["toxic"].to_numpy(np.float32))
     return model
