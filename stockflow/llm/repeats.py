@@ -3,9 +3,9 @@
 Every window of 50 bytes has an anchor: the smallest hash of its 16-byte
 strings.  Equal windows have equal anchors, so only windows whose anchor occurs
 in several documents can repeat.  Their runs of text go to shards by anchor.  A
-shard ranks all its suffixes by prefixes of doubling length (the refinement of
-Larsson and Sadakane), and suffixes of equal rank at 50 bytes are equal windows;
-the smallest document of each rank decides what the others lose.
+shard sorts all its suffixes by prefixes of doubling length (the refinement of
+Larsson and Sadakane), and suffixes that stay together at 50 bytes are equal
+windows; the smallest document among them decides what the others lose.
 """
 
 from __future__ import annotations
@@ -46,24 +46,54 @@ def _runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchors)]])
 
 
-def first_documents(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
-    """For each window of each segment, the smallest document of a segment that holds an equal window."""
-    sizes = np.array([len(s) for s in segments])
-    data = np.frombuffer(b"".join(segments) + bytes(WINDOW), np.uint8).astype(np.int64)
-    rank, length = data[:len(data)], 1
-    while 2 * length <= WINDOW:
-        pair = rank[:-length] * (int(rank.max()) + 1) + rank[length:]
-        rank = np.unique(pair, return_inverse=True)[1]
-        length *= 2
-    shift = WINDOW - length
-    rank = np.unique(rank[:-shift] * (int(rank.max()) + 1) + rank[shift:], return_inverse=True)[1]
-    starts = np.cumsum(sizes) - sizes
-    n = sizes - WINDOW + 1
-    at = np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    owner = np.repeat(docs, n)
-    first = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, rank[at], owner)
-    return np.split(first[rank[at]], np.cumsum(n)[:-1])
+def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of ``data`` sorted by their first 50 bytes, and where each group of equal ones begins.
+
+    The first sort takes eight bytes.  Each further one looks only at groups that
+    are still larger than one, and orders them by the ranks found so far at 8, 16
+    and 18 bytes further on, which doubles the sorted length to 16, 32 and 50.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.zeros(len(data), np.uint64)
+    for i in range(8):
+        eight = (eight << np.uint64(8)) | padded[i:len(data) + i]
+    order = np.argsort(eight)
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = eight[order[1:]] != eight[order[:-1]]
+    rank = np.empty(len(data), np.int64)
+    rank[order] = np.maximum.accumulate(np.where(begins[:-1], np.arange(len(data)), 0))
+    for ahead in (8, 16, 18):
+        slots = np.flatnonzero(~(begins[:-1] & begins[1:]))
+        if not len(slots):
+            break
+        at = order[slots]
+        key = (rank[at] << 32) | rank[np.minimum(at + ahead, len(data) - 1)]
+        by_key = np.argsort(key)
+        at, key = at[by_key], key[by_key]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        order[slots], begins[slots] = at, new
+        rank[at] = np.maximum.accumulate(np.where(new, slots, 0))
+    return order, np.flatnonzero(begins[:-1])
+
+
+def first_documents(segments: list[bytes], docs: np.ndarray) -> pd.DataFrame:
+    """Runs (segment, a, b, first): the windows a to b of a segment occur first in document ``first``.
+
+    ``docs`` has the smallest document of each segment.
+    """
+    n = np.array([len(s) for s in segments]) - WINDOW + 1
+    segment = np.repeat(np.arange(len(segments)), n)
+    window = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
+    order, begins = suffix_order(np.frombuffer(b"".join(segments), np.uint8))
+    place = np.arange(len(segment)) + segment * (WINDOW - 1)
+    owner = np.full(len(order), np.iinfo(np.int64).max)
+    owner[place] = docs[segment]
+    low = np.minimum.reduceat(owner[order], begins)
+    owner[order] = np.repeat(low, np.diff(begins, append=len(order)))
+    first = owner[place]
+    begin = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (segment[1:] != segment[:-1])]))
+    end = np.concatenate([begin[1:], [len(first)]]) - 1
+    return pd.DataFrame({"segment": segment[begin], "a": window[begin], "b": window[end], "first": first[begin]})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -104,25 +134,30 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["anchor", "doc_id", "begin", "segment"])
 
     pieces = cut_lineage(known.join(by_doc, "doc_id").mapInPandas(
-        cut, "anchor long, doc_id long, begin int, segment binary"), "shared-segments")
-    distinct = cut_lineage(pieces.groupBy("anchor", "segment").agg(F.min("doc_id").alias("doc_id")), "distinct-segments")
+        cut, "anchor long, doc_id long, begin int, segment binary")
+        .withColumn("content", F.xxhash64("segment")), "shared-segments")
+    distinct = cut_lineage(pieces.groupBy("anchor", "content").agg(
+        F.min("doc_id").alias("doc_id"), F.first("segment").alias("segment")), "distinct-segments")
     total = distinct.agg(F.sum(F.length("segment"))).first()[0] or 0
     shards = 1 + total // SHARD_BYTES
 
     def rank(frame: pd.DataFrame) -> pd.DataFrame:
-        first = first_documents(frame["segment"].tolist(), frame["doc_id"].to_numpy())
-        return frame[["anchor", "segment"]].assign(first=first)
+        several = frame["anchor"].duplicated(keep=False)
+        alone, frame = frame[~several], frame[several]
+        found = [alone[["anchor", "content"]].assign(a=0, b=alone["segment"].map(len) - WINDOW, first=alone["doc_id"])]
+        if len(frame):
+            runs = first_documents(frame["segment"].tolist(), frame["doc_id"].to_numpy())
+            at = runs.pop("segment").to_numpy()
+            found.append(runs.assign(anchor=frame["anchor"].to_numpy()[at], content=frame["content"].to_numpy()[at]))
+        return pd.concat(found)[["anchor", "content", "a", "b", "first"]]
 
     firsts = (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-              .groupBy("shard").applyInPandas(rank, "anchor long, segment binary, first array<long>"))
-
-    # Windows of a run that an earlier document holds, as positions in the text.
-    places = F.filter(F.transform("first", lambda d, i: F.when(d < F.col("doc_id"), F.col("begin") + i)), lambda p: p.isNotNull())
-    lost = (pieces.join(firsts, ["anchor", "segment"]).select("doc_id", places.alias("places")).filter("size(places) > 0")
-            .select("doc_id", F.array_min("places").alias("a"), F.array_max("places").alias("b"), "places")
-            .select("doc_id", F.when(F.col("b") - F.col("a") + 1 == F.size("places"), F.array("a", "b")).otherwise(
-                F.flatten(F.transform("places", lambda p: F.array(p, p)))).alias("spans"))
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+              .groupBy("shard").applyInPandas(rank, "anchor long, content long, a int, b int, first long"))
+
+    # Runs of windows that an earlier document holds, as positions in the text.
+    lost = (pieces.select("anchor", "content", "doc_id", "begin").join(firsts, ["anchor", "content"])
+            .filter("first < doc_id").groupBy("doc_id")
+            .agg(F.flatten(F.collect_list(F.array(F.col("begin") + F.col("a"), F.col("begin") + F.col("b")))).alias("spans")))
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
