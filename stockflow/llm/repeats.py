@@ -22,7 +22,7 @@ from stockflow.llm.text import groups, mix64
 from stockflow.operators.lineage import cut_lineage
 
 WINDOW, GRAM = 50, 16
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
 _SPAN = WINDOW - GRAM + 1
 
 
@@ -114,10 +114,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"anchor": np.concatenate(found),
                                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f in found])})
 
-    rows = known.mapInPandas(anchors, "anchor long, doc_id long")
+    # Dealt by anchor once, for the search of shared anchors and for the join with them.
+    rows = known.mapInPandas(anchors, "anchor long, doc_id long").repartition("anchor")
     shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .filter("low < high").select("anchor"))
-    by_doc = rows.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    by_doc = rows.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
