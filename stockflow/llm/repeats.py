@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.text import groups, mix64
@@ -114,11 +114,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"anchor": np.concatenate(found),
                                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f in found])})
 
-    # Dealt by anchor once, for the search of shared anchors and for the join with them.
-    rows = known.mapInPandas(anchors, "anchor long, doc_id long").repartition("anchor")
-    shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high").select("anchor"))
-    by_doc = rows.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    # One pass by anchor; a window spills a hot one to disk, and no join deals the rows again.
+    same = Window.partitionBy("anchor")
+    by_doc = (known.mapInPandas(anchors, "anchor long, doc_id long")
+              .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
+              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
