@@ -3,8 +3,9 @@
 Benchmark items are cut into passages of at most 32 words.  A randomised
 singular value decomposition of their TF-IDF matrix, with document frequencies
 from the whole corpus, gives every hashed word a short vector.  Windows of all
-documents are compared with the passages by cosine in that space; a longest
-common subsequence of words confirms a candidate.  Where only half to four
+documents are candidates for the passages whose weight in that space they
+cover, whatever words stand around them; a longest common subsequence of words
+confirms a candidate.  Where only half to four
 fifths of a passage's words return in order, most of its answer terms (the
 rarest words) must be there as well, which tells a paraphrase from chance.
 """
@@ -24,8 +25,9 @@ from stockflow.operators.lineage import cut_lineage
 BUCKETS = 1 << 16
 RANK = 128
 PASSAGE = 32
-STEP = 12  # windows are two steps long
-MIN_COSINE = 0.5  # as a part of what the space keeps of the passage
+STEP = 12
+WINDOW = 4  # steps; a passage that starts in the first one ends inside the window
+MIN_COVER = 0.3  # of what the space keeps of the passage; other words can take some away, as the space is small
 COPY, PARAPHRASE = 0.8, 0.5
 ANSWER_TERMS = 5
 BATCH = 20_000  # passages compared at a time
@@ -58,10 +60,9 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def _weighted(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A passage's distinct buckets and their TF-IDF weights, of length 1 together."""
+    """A passage's distinct buckets and their TF-IDF weights."""
     used, times = np.unique(_buckets(Words([text], lower=True)), return_counts=True)
-    weight = times * idf[used]
-    return used, weight / max(np.linalg.norm(weight), 1e-9)
+    return used, times * idf[used]
 
 
 def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +87,7 @@ def latent_space(passages: DataFrame, idf: np.ndarray, rank: int = RANK, rounds:
             for frame in frames:
                 for text in frame["passage"]:
                     used, weight = _weighted(text, idf)
+                    weight = weight / np.linalg.norm(weight)
                     total[used] += np.outer(weight, weight @ basis[used])
             used = np.flatnonzero(total.any(axis=1))
             yield pd.DataFrame({"bucket": np.repeat(used, rank), "place": np.tile(np.arange(rank), len(used)),
@@ -154,28 +156,28 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, row_of: np.ndarray, basis: np.ndarray) -> DataFrame:
     split = [p.encode("utf-8", "replace").lower().split() for p in passages["passage"]]
-    latent, rare = np.zeros((len(split), basis.shape[1]), np.float32), []
+    latent, lengths, rare = np.zeros((len(split), basis.shape[1]), np.float32), np.zeros(len(split), np.float32), []
     for i, text in enumerate(passages["passage"]):
         used, weight = _weighted(text, idf)
-        latent[i] = weight @ basis[row_of[used]]
+        latent[i], lengths[i] = weight @ basis[row_of[used]], np.linalg.norm(weight)
         words = sorted(set(split[i]), key=lambda w: (-idf[_buckets(Words([w.decode("utf-8", "replace")], lower=True))[0]], w))
         rare.append(set(words[:ANSWER_TERMS]))
-    kept = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    latent /= kept * kept  # a cosine then counts against the part of the passage that lies in the space
+    # A product with a window then is the part of the passage that the window covers.
+    latent /= np.maximum((latent ** 2).sum(axis=1, keepdims=True), 1e-9)
     known = np.flatnonzero(row_of)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (passages["item_id"].tolist(), split, rare, latent, np.append(idf, np.float32(0)), row_of,
+        (passages["item_id"].tolist(), split, rare, latent, lengths, np.append(idf, np.float32(0)), row_of,
          basis * np.append(np.float32(0), idf[known])[:, None]))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, split, rare, latent, weights, row_of, vectors = shared.value
+        items, split, rare, latent, lengths, weights, row_of, vectors = shared.value
         for frame, texts in groups(frames, max_chars=300_000):
             words = Words(texts, lower=True)
             sizes = np.diff(words.first)
             has = np.flatnonzero(sizes)
             if not len(has) or not len(split):
                 continue
-            # Sums over steps of 12 words; each window joins two neighbours of one text.
+            # Sums over steps of 12 words; each window joins neighbours of one text.
             n = -(-sizes[has] // STEP)
             owner = np.repeat(has, n)
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -186,15 +188,10 @@ def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, row_of: np
             sums = np.zeros((len(owner), latent.shape[1]), np.float32)
             for step in row_of[buckets].T:
                 sums += vectors[step]
-            squares = (weights[buckets] ** 2).sum(axis=1)
-            more = np.append(owner[1:] == owner[:-1], False)
-            after = np.minimum(np.arange(len(owner)) + 1, len(owner) - 1)
-            sums += sums[after] * more[:, None]
-            squares += squares[after] * more
-            # The squares miss how often a word returns, so repetition can't raise a cosine above 1.
-            norm = np.maximum(np.sqrt(squares), np.linalg.norm(sums, axis=1))
-            cosine = (sums / norm[:, None]) @ latent.T
-            rows, columns = np.nonzero(cosine >= MIN_COSINE)
+            for k in (1, 2):  # pairs of steps, then pairs of pairs
+                sums[:-k] += sums[k:] * (owner[k:] == owner[:-k])[:, None]
+            cover = sums @ latent.T
+            rows, columns = np.nonzero(cover >= MIN_COVER)
             out, done = [], {}
             for row, column in zip(rows.tolist(), columns.tolist()):
                 i, passage = int(owner[row]), split[column]
@@ -203,11 +200,14 @@ def _search(docs: DataFrame, passages: pd.DataFrame, idf: np.ndarray, row_of: np
                 if i not in done:
                     done[i] = texts[i].encode("utf-8", "replace").lower().split()
                 at = int(place[row]) * STEP
-                region = done[i][max(0, at - len(passage)):at + 2 * STEP + len(passage)]
+                region = done[i][at:at + WINDOW * STEP + len(passage)]
                 share = common_in_order(passage, region) / len(passage)
                 if share >= COPY or share >= PARAPHRASE and 2 * len(rare[column] & set(region)) > len(rare[column]):
                     done[i, column] = share
-                    out.append((frame["doc_id"].iloc[i], items[column], float(cosine[row, column]), share))
+                    window = buckets[row:row + WINDOW][owner[row:row + WINDOW] == i]
+                    # The squares miss how often a word returns, so repetition can't raise a cosine above 1.
+                    norm = max(np.sqrt((weights[window] ** 2).sum()), np.linalg.norm(sums[row]))
+                    out.append((frame["doc_id"].iloc[i], items[column], float(cover[row, column] * lengths[column] / norm), share))
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "cosine", "share"])
 
     return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, cosine double, share double")

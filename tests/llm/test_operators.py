@@ -183,6 +183,16 @@ def test_benchmark_copies_and_paraphrases(spark, nothing):
     assert common_in_order([b"a", b"b", b"c", b"b"], [b"b", b"x", b"c", b"a", b"b"]) == 3
 
 
+def test_benchmark_items_that_many_documents_quote_or_that_are_short(spark):
+    rng = random.Random(9)
+    filler = lambda n: ["".join(rng.choices("abcdefghij", k=7)) for _ in range(n)]  # words of one document each
+    often, short = words(rng, 9, "klmnpqrst"), ["zuvo", "zawe", "zexi", "zoyu"]
+    rows = [(i, " ".join(filler(40 + i % 12) + (often if i % 3 == 0 else short if i % 30 == 1 else []) + filler(40))) for i in range(90)]
+    bench = spark.createDataFrame([(0, " ".join(often)), (1, " ".join(short))], "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(0, 90, 3)} | {(i, 1) for i in range(1, 90, 30)}
+
+
 def test_secrets_are_masked_and_lookalikes_stay(spark):
     key = hashlib.sha1(b"made up for this test").hexdigest()
     rows = [(1, f'set token = "{key}" here'), (2, f"commit {key} fixed it"), (3, "card 4916123412341234 and https://example.com/report-2024-01-02-final.html"),
