@@ -170,6 +170,15 @@ def test_quality_counts(spark, docs, texts, nothing):
     assert quality_report(nothing).count() == 0
 
 
+def test_quality_judges_all_parts_of_a_long_text(spark):
+    rng = random.Random(12)
+    # Gibberish made up for this test: random characters in place of the last words.
+    junk = lambda n: ["".join(rng.choices("0123456789vwxyz", k=4)) for _ in range(n)]
+    rows = [(i, " ".join(words(rng, 840 - n) + junk(n)), "en") for i, n in enumerate([0] * 60 + [420, 550, 60])]
+    kept = {r.doc_id: r.kept for r in quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [kept[i] for i in (60, 61, 62)] == [False, False, True]
+
+
 def test_benchmark_copies_and_paraphrases(spark, nothing):
     rng = random.Random(8)
     items = [words(rng, n, "klmnpqrst") for n in (15, 30, 90)]
