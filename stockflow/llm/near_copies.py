@@ -33,6 +33,7 @@ from stockflow.operators.lineage import cut_lineage
 WORDS = 5
 SKETCH = 32
 MISS = 1e-6
+_TOP_BIT = np.uint64(1 << 63)
 
 
 def shared_at_least(size: int, percent: int, miss: float = MISS) -> int:
@@ -46,7 +47,11 @@ def shared_at_least(size: int, percent: int, miss: float = MISS) -> int:
 
 
 def shingle_profiles(docs: DataFrame, size: int = SKETCH) -> DataFrame:
-    """(doc_id, n_shingles, sum_a, sum_b, sketch) per row; equal sets have equal sums."""
+    """(doc_id, n_shingles, sum_a, sum_b, sketch) per row; equal sets have equal sums.
+
+    The hashes of a sketch have their top bit flipped, so that signed numbers sort
+    as the hashes do and the smallest of a union are the union's sketch.
+    """
 
     def profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
@@ -57,7 +62,7 @@ def shingle_profiles(docs: DataFrame, size: int = SKETCH) -> DataFrame:
                 "n_shingles": [len(s) for s in sets],
                 "sum_a": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                 "sum_b": [int(mix64(s + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "sketch": [s[:size].view(np.int64) for s in sets],
+                "sketch": [(s[:size] ^ _TOP_BIT).view(np.int64) for s in sets],
             })
 
     return docs.select("doc_id", "text").mapInPandas(

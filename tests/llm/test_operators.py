@@ -10,7 +10,7 @@ import pytest
 from stockflow.llm.contamination import common_in_order, find_contamination
 from stockflow.llm.language import identify_language, train_language_model
 from stockflow.llm.mixing import fly, mix_sources
-from stockflow.llm.near_copies import near_copy_groups
+from stockflow.llm.near_copies import SKETCH, near_copy_groups, shingle_profiles
 from stockflow.llm.quality import fit_trigrams, quality_report
 from stockflow.llm.repeats import remove_repeats
 from stockflow.llm.secrets import MASK, example_findings, mask_secrets, train_secret_filter
@@ -70,6 +70,13 @@ def test_near_copies_equal_all_pairs(docs, texts, nothing):
     assert near_copy_groups(nothing).count() == 0
 
 
+def test_sketches_of_parts_give_the_sketch_of_the_whole(spark):
+    text = words(random.Random(13), 64)
+    rows = [(0, " ".join(text)), (1, " ".join(text[:54])), (2, " ".join(text[10:]))]
+    whole, a, b = (r.sketch for r in shingle_profiles(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect())
+    assert sorted({*a, *b})[:SKETCH] == whole
+
+
 def test_repeats_equal_a_search_of_every_window(docs, texts, nothing):
     seen, expected = {}, {}
     for i, text in enumerate(texts):
