@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.alignment import ByteVocabulary, PieceVocabulary, align_tokenizers
 from stockflow.llm.contamination import find_contamination
+from stockflow.llm.divergence import source_divergence
+from stockflow.llm.jaccard_join import similar_groups
 from stockflow.llm.language import identify_language, train_language_model
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.near_copies import near_copy_groups
@@ -81,3 +86,20 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once the 50-byte strings of earlier documents are gone."""
     return remove_repeats(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart from its language."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingle sets overlap by at least 80 percent."""
+    return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in every document; TOKENIZER_DIR names their folder."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, data_dir, "documents"), ByteVocabulary(os.path.join(folder, "byte_bpe_50k.json")),
+                            PieceVocabulary(os.path.join(folder, "piece_bpe_32k.model")))
