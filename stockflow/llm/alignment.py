@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -128,14 +129,13 @@ class _Ends:
     """Where the tokens of one vocabulary end in a text."""
 
     def __init__(self, entries: list[bytes]) -> None:
-        self.entries = entries
-        self.sizes = np.array([len(e) for e in entries], dtype=np.int64)
-        self.spaced = np.array([e.startswith(b" ") for e in entries])
+        self._sizes = np.array([len(e) for e in entries], dtype=np.int64)
+        self._spaced = np.array([e.startswith(b" ") for e in entries])
 
     def before_spaces(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of tokens that begin with a space, but for the first token, and the bytes before them."""
-        places = np.flatnonzero(self.spaced[ids[1:]]) + 1
-        return places, np.cumsum(self.sizes[ids])[places - 1]
+        places = np.flatnonzero(self._spaced[ids[1:]]) + 1
+        return places, np.cumsum(self._sizes[ids])[places - 1]
 
 
 class Aligner:
@@ -143,20 +143,29 @@ class Aligner:
 
     def __init__(self, a: ByteVocabulary, b: PieceVocabulary) -> None:
         self._a, self._b = a, b
+        self._bytes_a, self._bytes_b = a.entries, b.entries
         self._ends_a, self._ends_b = _Ends(a.entries), _Ends(b.entries)
         self._memo: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def _window(self, a: np.ndarray, b: np.ndarray) -> tuple[str, bytes]:
+    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """The groups of a window as text, and its links as 64-bit numbers."""
-        _, at_a, at_b = np.intersect1d(np.cumsum(self._ends_a.sizes[a]), np.cumsum(self._ends_b.sizes[b]),
-                                       assume_unique=True, return_indices=True)
-        cut = lambda ids, at: [",".join(map(str, part)) for part in np.split(ids, at[:-1] + 1)]
-        text = ";".join(f"{x}|{y}" for x, y in zip(cut(a, at_a), cut(b, at_b)))
-        return text, pair_code(a[at_a].astype(np.int64), b[at_b].astype(np.int64)).tobytes()
+        a, b = (memoryview(ids).cast("i").tolist() for ids in key)
+        found, links = [], array("q")
+        end_a = end_b = from_a = from_b = j = 0
+        for i, token in enumerate(a, 1):
+            end_a += len(self._bytes_a[token])
+            while end_b < end_a:
+                end_b += len(self._bytes_b[b[j]])
+                j += 1
+            if end_b == end_a:
+                found.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
+                links.append(token << 32 | b[j - 1])
+                from_a, from_b = i, j
+        return ";".join(found), links.tobytes()
 
     def _align(self, text: str, a: list[int], b: list[int]) -> tuple[str, np.ndarray] | None:
         data = b" " + text.encode("utf-8", "replace")
-        if b"".join(map(self._ends_a.entries.__getitem__, a)) != data or b"".join(map(self._ends_b.entries.__getitem__, b)) != data:
+        if b"".join(map(self._bytes_a.__getitem__, a)) != data or b"".join(map(self._bytes_b.__getitem__, b)) != data:
             return None
         ids_a, ids_b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
         place_a, byte_a = self._ends_a.before_spaces(ids_a)
@@ -165,32 +174,27 @@ class Aligner:
         both = np.append(byte_b, -1)[near] == byte_a
         cuts_a = [0, *(4 * place_a[both]).tolist(), 4 * len(a)]
         cuts_b = [0, *(4 * place_b[near[both]]).tolist(), 4 * len(b)]
-        raw_a, raw_b, memo, windows = ids_a.tobytes(), ids_b.tobytes(), self._memo, []
-        for i in range(len(cuts_a) - 1):
-            key = raw_a[cuts_a[i]:cuts_a[i + 1]], raw_b[cuts_b[i]:cuts_b[i + 1]]
-            window = memo.get(key)
-            if window is None:
-                if len(memo) >= MEMO_WINDOWS:
-                    memo.clear()
-                window = memo[key] = self._window(*(np.frombuffer(ids, dtype=np.int32) for ids in key))
-            windows.append(window)
+        raw_a, raw_b, memo = ids_a.tobytes(), ids_b.tobytes(), self._memo
+        keys = [(raw_a[i:j], raw_b[k:n]) for i, j, k, n in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        windows = list(map(memo.get, keys))
+        if None in windows:
+            if len(memo) > MEMO_WINDOWS:
+                memo.clear()
+            memo.update((key, self._window(key)) for key in set(keys).difference(memo))
+            windows = [memo[key] for key in keys]
         return ";".join([w[0] for w in windows]), np.frombuffer(b"".join([w[1] for w in windows]), dtype=np.int64)
 
     def align(self, texts: Sequence[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
-        """For each text its numbers of tokens, its groups as ``a1,a2|b1;a3|b2,b3`` and its links as pair codes."""
+        """For each text its numbers of tokens, its groups as ``a1,a2|b1;a3|b2,b3`` and its links."""
         for text, a, b in zip(texts, self._a.encode(texts), self._b.encode(texts)):
             found = self._align(text, a, b) if text else None
             yield (len(a), len(b), *found) if found else (0, 0, "", np.zeros(0, dtype=np.int64))
 
 
-def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a << 32 | b
-
-
 def document_links(docs: DataFrame, a: ByteVocabulary, b: PieceVocabulary) -> DataFrame:
     """(block, doc_id, n_a, n_b, n_groups, n_links, groups_sha256, pairs, times) for each row of ``docs`` (doc_id, text).
 
-    ``pairs`` are the codes of the linked ids, ``times`` says how often each is linked in the document.
+    ``pairs`` are the linked ids, that of ``a`` in the high 32 bits, ``times`` says how often each is linked in the document.
     """
 
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
