@@ -18,9 +18,9 @@ from stockflow.sources import schemas as S
 FEED_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]{1,8})? *\z"
 # A readable supplier quantity: as above, but any number of decimals.
 RECEIPT_NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
-# Purchase dates: a bare ISO date or an ISO date and time.
+# Purchase dates: a bare ISO date, or an ISO date and time with up to six digits of a second's fraction.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Exactly eleven ASCII digits: a well-formed taxpayer number after clean-up.
 CPF_DIGITS_PATTERN = r"^[0-9]{11}\z"
 
@@ -64,8 +64,23 @@ def round_to(col: Column, dtype: T.DecimalType) -> Column:
     return F.round(col, dtype.scale).try_cast(dtype)
 
 
+def exact_product(a: Column, b: Column, dtype: T.DecimalType) -> Column:
+    """The product of two decimal(38,8) numbers, rounded once to ``dtype``; null if it does not fit.
+
+    The full product can need more digits than a decimal has, so whole and
+    fractional parts are multiplied apart: only parts below 2 are rounded.
+    """
+    whole = lambda c: F.floor(F.abs(c)).try_cast(T.DecimalType(27, 0))
+    part = lambda c: (F.abs(c) % 1).cast(T.DecimalType(8, 8))
+    mixed = whole(a) * part(b) + whole(b) * part(a)
+    units = (F.try_multiply(whole(a), whole(b)).try_cast(T.DecimalType(27, 0))
+             + F.floor(mixed).try_cast(T.DecimalType(27, 0)))
+    size = units + F.round(part(mixed) + part(a) * part(b), dtype.scale)
+    return F.when(F.signum(a) * F.signum(b) < 0, -size).otherwise(size).try_cast(dtype)
+
+
 def parse_purchase_time(col: Column) -> Column:
-    """yyyy-MM-dd as midnight, yyyy-MM-ddTHH:mm:ss as that time, anything else null."""
+    """yyyy-MM-dd as midnight, yyyy-MM-ddTHH:mm:ss[.ffffff] as that time, anything else null."""
     well_formed = col.rlike(DATE_PATTERN) | col.rlike(DATETIME_PATTERN)
     return F.when(well_formed, col.try_cast(T.TimestampNTZType()))
 

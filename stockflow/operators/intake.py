@@ -53,7 +53,7 @@ def typed_lines(cleaned: DataFrame) -> DataFrame:
 
     quantity and unit_price are rounded half away from zero to cents (null if
     unreadable or too large); line_value is the exact product of the unrounded
-    numbers, rounded once.  ``_q`` and ``_p`` keep the exact numbers for totals.
+    numbers, rounded once, also where one of them is too large to store.  ``_q`` and ``_p`` keep the exact numbers for totals.
     """
     q = X.parse_number(F.col("quantity_purchased"), X.QUANTITY_PARSE)
     p = X.parse_number(F.col("item_price"), X.PRICE_PARSE)
@@ -65,7 +65,8 @@ def typed_lines(cleaned: DataFrame) -> DataFrame:
     }).withColumns({
         "quantity": X.round_to(F.col("_q"), S.QUANTITY),
         "unit_price": X.round_to(F.col("_p"), S.MONEY),
-        "line_value": X.round_to(F.col("_q") * F.col("_p"), T.DecimalType(28, 2)),
+        "line_value": X.exact_product(X.parse_number(F.col("quantity_purchased"), WIDE_NUMBER),
+                                      X.parse_number(F.col("item_price"), WIDE_NUMBER), T.DecimalType(28, 2)),
     })
 
 
@@ -83,7 +84,7 @@ def line_violations(cleaned: DataFrame) -> DataFrame:
 
     Rules: 'missing' (required column null), 'number' (unreadable quantity or
     price), 'range' (too large for the stored decimals), 'date' (purchase date
-    not yyyy-MM-dd or yyyy-MM-ddTHH:mm:ss, or no such day) and 'length' (text
+    not yyyy-MM-dd or yyyy-MM-ddTHH:mm:ss[.ffffff], or no such day) and 'length' (text
     longer than the stored column).  One pass, no shuffle.
     """
     checks = [_rule(F.col(c).isNull(), "missing", c) for c in FEED_REQUIRED]

@@ -53,7 +53,7 @@ def stock_after(alloc: Allocation, items: DataFrame, products: DataFrame) -> Dat
             .select("sku", "name", (F.col("stock") - F.coalesce(F.col("debited"), F.lit(0))).cast(S.QUANTITY).alias("stock")))
 
 
-def _stored_max_id(history: DataFrame) -> int:
+def stored_max_id(history: DataFrame) -> int:
     """The largest stored id, 0 for an empty history (one scalar aggregate)."""
     return int(history.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0])
 
@@ -70,7 +70,7 @@ def ledger_entries(alloc: Allocation, items: DataFrame, products: DataFrame, his
         F.col("quantity").alias("quantity_debited"),
         (F.col("opening") - F.col("before")).cast(S.QUANTITY).alias("balance_before"),
     ).withColumn("balance_after", (F.col("balance_before") - F.col("quantity_debited")).cast(S.QUANTITY))
-    numbered = number_rows(moved, order, "_pos", start=_stored_max_id(history))
+    numbered = number_rows(moved, order, "_pos", start=stored_max_id(history))
     return (numbered
             .select(F.col("_pos").alias("id"), "sku", "order_id", "quantity_debited",
                     "balance_before", "balance_after", run_ts.cast("timestamp_ntz").alias("moved_at")))
@@ -83,7 +83,7 @@ def purchase_shortages(alloc: Allocation, items: DataFrame, history: DataFrame,
     short = lines.filter(F.col("available") < F.col("quantity")).select(
         "priority", "order_item_id", "order_id", "sku",
         (F.col("quantity") - F.col("available")).cast(S.QUANTITY).alias("quantity_needed"))
-    numbered = number_rows(short, [F.col("priority"), F.col("order_item_id")], "_pos", start=_stored_max_id(history))
+    numbered = number_rows(short, [F.col("priority"), F.col("order_item_id")], "_pos", start=stored_max_id(history))
     return (numbered
             .select(F.col("_pos").alias("id"), "order_id", "sku", "quantity_needed",
                     run_ts.cast("timestamp_ntz").alias("requested_at"), F.lit(S.REQUEST_PENDING).alias("status")))

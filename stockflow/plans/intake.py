@@ -83,16 +83,16 @@ typed AS (
   SELECT *,
     CASE WHEN regexp_matches(qty_txt, '^ *[+-]?[0-9]+(\.[0-9]{1,8})? *$') THEN TRY_CAST(trim(qty_txt) AS DECIMAL(16,8)) END AS q,
     CASE WHEN regexp_matches(price_txt, '^ *[+-]?[0-9]+(\.[0-9]{1,8})? *$') THEN TRY_CAST(trim(price_txt) AS DECIMAL(21,8)) END AS p,
-    CASE WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(try_strptime(purchase_date, '%Y-%m-%d') AS TIMESTAMP)
-         WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
-           THEN TRY_CAST(try_strptime(purchase_date, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) END AS ts
+    CASE WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$')
+         THEN TRY_CAST(purchase_date AS TIMESTAMP) END AS ts
   FROM cleaned
 )"""
 
-PARSE_FEED_LINES_SQL = "WITH " + FEED_TYPED_CTE + """
+PARSE_FEED_LINES_SQL = "WITH " + FEED_TYPED_CTE + r"""
 SELECT file_name, line_no, order_id, order_item_id, cpf AS customer_cpf, ts AS purchased_at, sku,
        TRY_CAST(round(q, 2) AS DECIMAL(10,2)) AS quantity, TRY_CAST(round(p, 2) AS DECIMAL(15,2)) AS unit_price,
-       TRY_CAST(round(q * p, 2) AS DECIMAL(28,2)) AS line_value
+       TRY_CAST(round(CASE WHEN regexp_matches(qty_txt, '^ *[+-]?[0-9]+(\.[0-9]{1,8})? *$') THEN TRY_CAST(trim(qty_txt) AS DECIMAL(17,8)) END * p, 2)
+                AS DECIMAL(28,2)) AS line_value
 FROM typed
 """
 
