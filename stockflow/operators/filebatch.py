@@ -26,7 +26,7 @@ from stockflow.operators import intake as I
 from stockflow.operators import ledger as L
 from stockflow.operators.batch import debit_products
 from stockflow.operators.lineage import cut_lineage
-from stockflow.operators.normalize import insert_if_absent, typed_lines
+from stockflow.operators.normalize import absent, insert_if_absent, typed_lines
 from stockflow.operators.numbering import number_rows
 from stockflow.sources import schemas as S
 from stockflow.sources.tables import State
@@ -43,7 +43,7 @@ class FileRun:
 
 def rank_files(lines: DataFrame) -> DataFrame:
     """(file_name, landed_at, file_rank): files in landing order, then by name."""
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     return number_rows(files, [F.col("landed_at").asc(), F.col("file_name").asc()], RANK)
 
 
@@ -85,8 +85,7 @@ def process_files(state: State, feed: DataFrame, run_ts: Column) -> FileRun:
     stored_items = state.order_items.withColumn(RANK, F.lit(0).cast("long"))
     all_orders = cut_lineage(insert_if_absent(stored_orders, orders, "order_id"), "file-orders")
     all_items = cut_lineage(insert_if_absent(stored_items, items.select(stored_items.columns), "order_item_id"), "file-items")
-    loaded = state.with_tables(
-        customers=insert_if_absent(state.customers, customers, "cpf"),
+    loaded = state.adding(customers=absent(state.customers, customers, "cpf")).with_tables(
         products=cut_lineage(insert_if_absent(state.products, products, "sku"), "file-products"),
         orders=all_orders.drop(RANK),
         order_items=all_items.drop(RANK),
@@ -106,8 +105,6 @@ def process_files(state: State, feed: DataFrame, run_ts: Column) -> FileRun:
     final = loaded.with_tables(
         products=debit_products(alloc, visible_items, loaded.products),
         orders=L.updated_orders(alloc, loaded.orders),
-        stock_movements=state.stock_movements.unionByName(ledger),
-        purchase_requests=state.purchase_requests.unionByName(requests),
-    )
+    ).adding(stock_movements=ledger, purchase_requests=requests)
     quarantined_files = files.filter(F.col("quarantined")).select("file_name")
     return FileRun(state=final, files=files, violations=violations.join(quarantined_files, "file_name", "left_semi"))

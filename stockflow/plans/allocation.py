@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import allocation as A
 from stockflow.operators import ledger as L
-from stockflow.plans.common import run_timestamp, tables
+from stockflow.plans.common import published, run_timestamp, tables
 from stockflow.sources import schemas as S
+from stockflow.sources import snapshots as SN
+from stockflow.sources.tables import State, read_state
 
 
 def allocation_inputs(spark: SparkSession, state_dir: str):
@@ -105,20 +107,28 @@ def stock_after_allocation(spark: SparkSession, state_dir: str) -> DataFrame:
     return L.stock_after(alloc, items, products)
 
 
-def stock_ledger_entries(spark: SparkSession, state_dir: str, run_ts: str | None = None) -> DataFrame:
-    """The ledger rows an allocation appends, numbered after the stored ledger."""
-    orders, items, products = allocation_inputs(spark, state_dir)
-    history, = tables(spark, state_dir, "movement_history")
-    alloc = run_allocation(spark, state_dir)
-    return L.ledger_entries(alloc, items, products, history, run_timestamp(run_ts))
+def stock_ledger_entries(spark: SparkSession, state_dir: str, run_ts: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Append the ledger rows of an allocation to the stored ledger, and return them."""
+    state = read_state(spark, state_dir)
 
+    def append() -> State:
+        alloc = run_allocation(spark, state_dir)
+        return state.adding(stock_movements=L.ledger_entries(alloc, state.order_items, state.products, state.stock_movements,
+                                                             run_timestamp(run_ts)))
 
-def purchase_shortages(spark: SparkSession, state_dir: str, run_ts: str | None = None) -> DataFrame:
-    """The purchase requests an allocation appends, numbered after the stored ones."""
-    orders, items, products = allocation_inputs(spark, state_dir)
-    history, = tables(spark, state_dir, "request_history")
-    alloc = run_allocation(spark, state_dir)
-    return L.purchase_shortages(alloc, items, history, run_timestamp(run_ts))
+    return SN.newest_rows(spark, published(spark, "ledger", append, out_dir), "stock_movements")
+
+
+def purchase_shortages(spark: SparkSession, state_dir: str, run_ts: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Append the purchase requests of an allocation to the stored ones, and return them."""
+    state = read_state(spark, state_dir)
+
+    def append() -> State:
+        alloc = run_allocation(spark, state_dir)
+        return state.adding(purchase_requests=L.purchase_shortages(alloc, state.order_items, state.purchase_requests,
+                                                                   run_timestamp(run_ts)))
+
+    return SN.newest_rows(spark, published(spark, "requests", append, out_dir), "purchase_requests")
 
 
 def update_order_status(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import intake as I
 from stockflow.operators import normalize as N
-from stockflow.plans.common import tables
+from stockflow.plans.common import published, tables, written
 from stockflow.sources import schemas as S
+from stockflow.sources import snapshots as SN
 from stockflow.sources.feeds import read_order_files, read_supplier_files
+from stockflow.sources.tables import read_state
 
 STAGED_COLUMNS = ["file_name", "line_no", "landed_at", *S.ORDER_FEED_COLUMNS]
 
@@ -29,9 +31,9 @@ def usable_feed(spark: SparkSession, state_dir: str) -> DataFrame:
     return I.usable_lines(checked_feed(spark, state_dir))
 
 
-def stage_order_feed(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every landed order line as text, with cpf, quantity and price cleaned."""
-    return staged_feed(spark, state_dir).select(STAGED_COLUMNS)
+def stage_order_feed(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every landed order line as text, with cpf, quantity and price cleaned."""
+    return written(spark, "staged-orders", lambda: staged_feed(spark, state_dir).select(STAGED_COLUMNS), out_dir)
 
 
 STAGE_ORDER_FEED_SQL = """
@@ -131,9 +133,10 @@ usable AS (
 )"""
 
 
-def validate_order_feed(spark: SparkSession, state_dir: str, strict: bool = False) -> DataFrame:
-    """Every rule a landed line breaks; with ``strict`` the job raises when any exists."""
-    violations = I.line_violations(checked_feed(spark, state_dir)).select("file_name", "line_no", "rule", "column_name")
+def validate_order_feed(spark: SparkSession, state_dir: str, strict: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Write every rule a landed line breaks; with ``strict`` the job then raises when any exists."""
+    find = lambda: I.line_violations(checked_feed(spark, state_dir)).select("file_name", "line_no", "rule", "column_name")
+    violations = written(spark, "feed-violations", find, out_dir)
     if strict and not violations.isEmpty():
         raise ValueError("the order feed breaks the stored-table rules; see validate_order_feed")
     return violations
@@ -185,10 +188,16 @@ FROM usable GROUP BY order_id
 """
 
 
-def load_customers(spark: SparkSession, state_dir: str) -> DataFrame:
+def _load(spark: SparkSession, state_dir: str, table: str, out_dir: str | None) -> DataFrame:
+    """One stored table with the rows first seen in the usable feed lines, published with the other tables unchanged."""
+    state = read_state(spark, state_dir)
+    load = lambda: state.adding(**{table: N.first_seen(state, usable_feed(spark, state_dir))[table]})
+    return getattr(SN.read_snapshot(spark, published(spark, f"load-{table}", load, out_dir)), table)
+
+
+def load_customers(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored customers plus those first seen in the usable feed lines."""
-    stored, = tables(spark, state_dir, "customer_book")
-    return N.load_customers(stored, usable_feed(spark, state_dir))
+    return _load(spark, state_dir, "customers", out_dir)
 
 
 LOAD_CUSTOMERS_SQL = "WITH " + VIOLATIONS_CTE + """
@@ -202,10 +211,9 @@ SELECT cpf, m.name, m.email, m.phone FROM (
 """
 
 
-def load_products(spark: SparkSession, state_dir: str) -> DataFrame:
+def load_products(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored products plus skus first seen in the usable feed lines, at zero stock."""
-    stored, = tables(spark, state_dir, "product_stock")
-    return N.load_products(stored, usable_feed(spark, state_dir))
+    return _load(spark, state_dir, "products", out_dir)
 
 
 LOAD_PRODUCTS_SQL = "WITH " + VIOLATIONS_CTE + """
@@ -218,10 +226,9 @@ GROUP BY sku
 """
 
 
-def load_orders(spark: SparkSession, state_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored orders plus headers of orders first seen in the usable feed lines."""
-    stored, = tables(spark, state_dir, "order_book")
-    return N.load_orders(stored, usable_feed(spark, state_dir))
+    return _load(spark, state_dir, "orders", out_dir)
 
 
 LOAD_ORDERS_SQL = "WITH " + VIOLATIONS_CTE + """
@@ -233,10 +240,9 @@ GROUP BY order_id
 """
 
 
-def load_order_items(spark: SparkSession, state_dir: str) -> DataFrame:
+def load_order_items(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored order lines plus lines whose item id is new, typed and rounded."""
-    stored, = tables(spark, state_dir, "order_book_lines")
-    return N.load_order_items(stored, usable_feed(spark, state_dir))
+    return _load(spark, state_dir, "order_items", out_dir)
 
 
 LOAD_ORDER_ITEMS_SQL = "WITH " + VIOLATIONS_CTE + """

@@ -11,10 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _LOCAL_DIR_KEY = "stockflow.local.workdir"
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "stockflow",
@@ -60,6 +64,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, "stockflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A fresh, unique folder for one purpose: in the folder of the current run, else under the shared checkpoint folder."""
+    base = _run_folder.get() or os.path.join(ensure_checkpoint_dir(spark), "stockflow")
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def own_run(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Keep everything that ``work_path`` names inside in one folder, and remove that folder at the end, also after a failure.
+
+    Results must be written elsewhere before the run ends.
+    """
+    folder = work_path(spark, purpose)
+    token = _run_folder.set(folder)
+    try:
+        yield
+    finally:
+        _run_folder.reset(token)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

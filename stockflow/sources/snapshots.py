@@ -1,23 +1,31 @@
 """Versioned snapshots of the six stored tables.
 
-A snapshot folder holds a folder for each attempt to write it: one Parquet
-folder per table and, written last, a ``manifest`` table listing every table
-with its row count.  Readers take the attempt that has a finished manifest, so
-a half-written one is never seen and never in the way of the next.
+A snapshot folder holds a folder for each attempt to write it: Parquet folders
+with rows and, written last, a ``manifest`` table that lists the folders of every
+table with their row counts.  Readers take the attempt that has a finished
+manifest, so a half-written one is never seen and never in the way of the next.
+
+A table that has only grown keeps the folders it had, and the snapshot writes just
+its new rows.  So a batch costs what it adds, not what was stored before, and the
+folders of earlier snapshots must stay.  After ``MOST_FOLDERS`` additions a table
+is written whole again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.sources import schemas as S
-from stockflow.sources.tables import State
+from stockflow.sources.tables import Growth, State
 
 MANIFEST = "manifest"
+MOST_FOLDERS = 20
 
 
 def _path(spark: SparkSession, path: str):
@@ -53,21 +61,71 @@ def new_version_dir(root: str) -> str:
     return f"{root}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(state: State, snapshot_dir: str) -> DataFrame:
-    """Write the six tables into a new attempt in ``snapshot_dir`` (which must not
-    be committed), then the manifest.  Returns the manifest: (table_name, row_count)."""
+def _write(df: DataFrame, folder: str) -> tuple[str, int]:
+    df.write.mode("errorifexists").parquet(folder)
+    return folder, df.sparkSession.read.parquet(folder).count()
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Tables written for a snapshot that no reader sees before ``commit``."""
+
+    attempt: str
+    parts: list[tuple[str, str, int]]   # table, folder, rows
+
+
+def stage(state: State, snapshot_dir: str, whole: bool = False) -> Staged:
+    """Write what ``state`` needs into a new attempt in ``snapshot_dir``, which must not be committed.
+
+    With ``whole`` the snapshot holds every row itself.
+    """
     spark = state.customers.sparkSession
     if is_committed(spark, snapshot_dir):
         raise FileExistsError(f"snapshot is already committed: {snapshot_dir}")
-    snapshot_dir = f"{snapshot_dir}/attempt-{uuid.uuid4().hex[:12]}"
-    counts = []
+    attempt = f"{snapshot_dir}/attempt-{uuid.uuid4().hex[:12]}"
+    parts = []
     for logical, df in state.items():
-        target = f"{snapshot_dir}/{logical}"
-        df.write.mode("errorifexists").parquet(target)
-        counts.append((logical, spark.read.parquet(target).count()))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{snapshot_dir}/{MANIFEST}")
-    return spark.read.parquet(f"{snapshot_dir}/{MANIFEST}")
+        target, grown = f"{attempt}/{logical}", state.growth.get(logical)
+        if whole or grown is None or len(grown.folders) > MOST_FOLDERS:
+            parts.append((logical, *_write(df, target)))
+            continue
+        parts += [(logical, folder, spark.read.parquet(folder).count()) for folder in grown.folders]
+        if grown.added:
+            parts.append((logical, *_write(reduce(DataFrame.unionByName, grown.added), target)))
+    return Staged(attempt, parts)
+
+
+def commit(spark: SparkSession, staged: Staged) -> DataFrame:
+    """Let readers see the staged tables.  Returns (table_name, row_count)."""
+    manifest = spark.createDataFrame(staged.parts, "table_name string, folder string, row_count bigint")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{staged.attempt}/{MANIFEST}")
+    return spark.read.parquet(f"{staged.attempt}/{MANIFEST}").groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+
+
+def discard(spark: SparkSession, staged: Staged) -> None:
+    """Remove tables that were staged and are not wanted."""
+    path, fs = _path(spark, staged.attempt)
+    fs.delete(path, True)
+
+
+def publish(state: State, snapshot_dir: str, whole: bool = False) -> DataFrame:
+    """Stage and commit the six tables.  Returns (table_name, row_count)."""
+    return commit(state.customers.sparkSession, stage(state, snapshot_dir, whole))
+
+
+def _state(spark: SparkSession, parts: list[tuple[str, str, int]]) -> State:
+    tables, growth = {}, {}
+    for logical, stored in S.STATE_TABLES.items():
+        folders = sorted(folder for name, folder, _ in parts if name == logical)
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in S.STORED_TABLES[stored][0].fields]
+        # Folders can differ in their types, as the first may come from elsewhere.
+        tables[logical] = reduce(DataFrame.unionByName, [spark.read.parquet(f).select(typed) for f in folders])
+        growth[logical] = Growth(tuple(folders))
+    return State(**tables, growth=growth)
+
+
+def read_staged(spark: SparkSession, staged: Staged) -> State:
+    return _state(spark, staged.parts)
 
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> State:
@@ -75,12 +133,14 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str) -> State:
     attempt = _committed_attempt(spark, snapshot_dir)
     if attempt is None:
         raise FileNotFoundError(f"no committed snapshot in {snapshot_dir}")
-    tables = {}
-    for logical, stored in S.STATE_TABLES.items():
-        schema = S.STORED_TABLES[stored][0]
-        df = spark.read.parquet(f"{attempt}/{logical}")
-        tables[logical] = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return State(**tables)
+    return _state(spark, [tuple(r) for r in spark.read.parquet(f"{attempt}/{MANIFEST}").collect()])
+
+
+def newest_rows(spark: SparkSession, snapshot_dir: str, table: str) -> DataFrame:
+    """The rows that a committed snapshot wrote itself for a table: those its job added, or all if it replaced the table."""
+    fields = S.STORED_TABLES[S.STATE_TABLES[table]][0].fields
+    rows = spark.read.parquet(f"{_committed_attempt(spark, snapshot_dir)}/{table}")
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:

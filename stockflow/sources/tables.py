@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,21 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+@dataclass(frozen=True)
+class Growth:
+    """The folders that hold a table, and the rows that a job has added since."""
+
+    folders: tuple[str, ...]
+    added: tuple[DataFrame, ...] = ()
+
+
 @dataclass(frozen=True)
 class State:
-    """The six stored tables as DataFrames; every job returns a new State."""
+    """The six stored tables as DataFrames; every job returns a new State.
+
+    ``growth`` has the tables that were read from folders and have only grown, so
+    that a snapshot writes their new rows alone.
+    """
 
     customers: DataFrame
     products: DataFrame
@@ -42,9 +55,17 @@ class State:
     order_items: DataFrame
     stock_movements: DataFrame
     purchase_requests: DataFrame
+    growth: Mapping[str, Growth] = field(default_factory=dict)
 
     def with_tables(self, **tables: DataFrame) -> "State":
-        return replace(self, **tables)
+        """The state with other tables in place of the given ones."""
+        return replace(self, **tables, growth={n: g for n, g in self.growth.items() if n not in tables})
+
+    def adding(self, **rows: DataFrame) -> "State":
+        """The state with more rows in the given tables."""
+        tables = {n: getattr(self, n).unionByName(new) for n, new in rows.items()}
+        grown = {n: replace(self.growth[n], added=(*self.growth[n].added, new)) for n, new in rows.items() if n in self.growth}
+        return replace(self, **tables, growth={**self.growth, **grown})
 
     def items(self):
         for logical in S.STATE_TABLES:
@@ -53,7 +74,8 @@ class State:
 
 def read_state(spark: SparkSession, base_dir: str) -> State:
     """Read the six stored tables of a state folder."""
-    return State(**{logical: read_table(spark, base_dir, stored) for logical, stored in S.STATE_TABLES.items()})
+    return State(**{logical: read_table(spark, base_dir, stored) for logical, stored in S.STATE_TABLES.items()},
+                 growth={logical: Growth((table_path(base_dir, stored),)) for logical, stored in S.STATE_TABLES.items()})
 
 
 def empty_state(spark: SparkSession) -> State:
