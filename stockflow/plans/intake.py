@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import intake as I
 from stockflow.operators import normalize as N
+from stockflow.operators.batch import recover_refused
 from stockflow.plans.common import published, tables, written
+from stockflow.session import own_run, work_path
 from stockflow.sources import schemas as S
 from stockflow.sources import snapshots as SN
 from stockflow.sources.feeds import read_order_files, read_supplier_files
@@ -255,3 +257,41 @@ SELECT order_item_id, m.order_id, m.sku, m.quantity, m.unit_price FROM (
   FROM usable WHERE order_item_id NOT IN (SELECT order_item_id FROM order_book_lines)
   GROUP BY order_item_id)
 """
+
+
+def recover_refused_orders(spark: SparkSession, state_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair known misspellings in refused orders; returns the orders that can then be loaded.
+
+    Writes their repaired lines to ``lines``, in the columns of the feed, and what
+    the other orders still break to ``violations``.
+    """
+    feed, = tables(spark, state_dir, "order_feed")
+    target = out_dir or work_path(spark, "recovered-orders")
+    with own_run(spark, "recovery-run"):
+        found = recover_refused(feed)
+        found.lines.write.mode("errorifexists").parquet(f"{target}/lines")
+        found.violations.write.mode("errorifexists").parquet(f"{target}/violations")
+        found.orders.write.mode("errorifexists").parquet(f"{target}/orders")
+    return spark.read.parquet(f"{target}/orders").select("order_id", "customer_cpf", "purchased_at", "lines", "total_value", "repaired_lines")
+
+
+# The same feed once more, with repaired texts for the orders that the rules refuse.
+RECOVER_REFUSED_ORDERS_SQL = r"""
+WITH judged AS (FROM ({violations}) SELECT DISTINCT order_id),
+blank AS (SELECT order_id FROM order_feed GROUP BY order_id HAVING max(replace(replace(cpf, '.', ''), '-', '')) = ''),
+plain AS (
+  SELECT *, regexp_replace(quantity_purchased, '^R\$ *', '') AS q0, regexp_replace(item_price, '^R\$ *', '') AS p0
+  FROM order_feed WHERE order_id IN (SELECT order_id FROM judged) AND order_id NOT IN (SELECT order_id FROM blank WHERE order_id IS NOT NULL)),
+fixed AS (
+  SELECT * REPLACE (
+    regexp_replace(purchase_date, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}})$', '\3-\2-\1') AS purchase_date,
+    CASE WHEN regexp_matches(q0, '^[+-]?[0-9]{{1,3}}(\.[0-9]{{3}})+,[0-9]+$') THEN replace(q0, '.', '') ELSE q0 END AS quantity_purchased,
+    CASE WHEN regexp_matches(p0, '^[+-]?[0-9]{{1,3}}(\.[0-9]{{3}})+,[0-9]+$') THEN replace(p0, '.', '') ELSE p0 END AS item_price),
+    purchase_date AS d1, quantity_purchased AS q1, item_price AS p1
+  FROM plain),
+{again}
+SELECT order_id, max(cpf) AS customer_cpf, max(ts) AS purchased_at, count(*) AS lines, CAST(round(sum(q * p), 2) AS DECIMAL(15,2)) AS total_value,
+       count(*) FILTER (WHERE purchase_date IS DISTINCT FROM d1 OR qty_raw IS DISTINCT FROM q1 OR price_raw IS DISTINCT FROM p1) AS repaired_lines
+FROM usable GROUP BY order_id
+""".format(violations="WITH " + VIOLATIONS_CTE + " SELECT order_id FROM violations WHERE order_id IS NOT NULL",
+           again=VIOLATIONS_CTE.replace("FROM order_feed", "FROM fixed"))

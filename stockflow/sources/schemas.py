@@ -43,6 +43,8 @@ LANDING_FIELDS = [
 ORDER_FEED = T.StructType(LANDING_FIELDS + [T.StructField(c, T.StringType()) for c in ORDER_FEED_COLUMNS])
 SUPPLIER_FEED = T.StructType(LANDING_FIELDS + [T.StructField(c, T.StringType()) for c in SUPPLIER_FEED_COLUMNS])
 
+RETURN_FEED = T.StructType(LANDING_FIELDS + [T.StructField(c, T.StringType()) for c in ("order_item_id", "quantity_returned", "reason")])
+
 PRODUCTS = T.StructType([
     T.StructField("sku", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -106,6 +108,7 @@ LANDED_TABLES = {
     "order_feed": ORDER_FEED,
     "supplier_feed": SUPPLIER_FEED,
     "stock_seed": STOCK_SEED,
+    "return_feed": RETURN_FEED,
 }
 
 # Logical name of each stored table, as used in snapshots and reports.

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("order_feed", "supplier_feed", "stock_seed", "product_stock", "customer_book", "order_book",
-          "order_book_lines", "movement_history", "request_history")
+          "order_book_lines", "movement_history", "request_history", "return_feed")
 
 
 def duck(state_dir: str) -> duckdb.DuckDBPyConnection:
