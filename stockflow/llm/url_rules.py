@@ -60,11 +60,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     host, path = split_url(F.col("url"))
     salt = F.hex(F.xxhash64("page_id"))
-    pages = (pages.select("page_id", host.alias("host"), path.alias("path"), salt.alias("salt"))
+    pages = (pages.select(F.col("page_id").cast("string").alias("page_id"), host.alias("host"), path.alias("path"), salt.alias("salt"))
              .withColumn("key", F.concat_ws("\x01", _host_key(F.col("host")), "path", "salt")))
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The sample only places the cuts between ranges.
-    sample = sorted(r.key for r in pages.orderBy("salt", "key").select("key").limit(SAMPLE).collect())
+    share = min(1.0, SAMPLE / max(1, pages.count()))
+    sample = sorted(r.key for r in pages.select("key").sample(share, seed=1).collect())
     n_ranges = min(4 * parts, max(1, len(sample)))
     cuts = sorted({sample[i * len(sample) // n_ranges] for i in range(1, n_ranges)})
 
@@ -78,11 +79,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
             frame["range"] = [list(range(bisect_right(cuts, k), bisect_right(cuts, k + _LAST) + 1)) for k in frame["key"]]
             yield frame.explode("range")
 
-    schema = "page_id long, host string, path string, action string, key string, range int"
+    # Ids travel as text, since a column with nulls would turn them into floating-point numbers.
+    schema = "page_id string, host string, path string, action string, key string, range int"
     nothing = F.lit(None)
     placed = pages.select("page_id", "host", "path", nothing.cast("string").alias("action"), "key",
                           F.lit(0).alias("range")).mapInPandas(place, schema)
-    rules = (rules.filter("host <> ''").select(nothing.cast("long").alias("page_id"), "host",
+    rules = (rules.filter("host <> ''").select(nothing.cast("string").alias("page_id"), "host",
                                                F.coalesce("path", F.lit("")).alias("path"), "action",
                                                _host_key(F.col("host")).alias("key"), F.lit(0).alias("range")))
 
@@ -105,9 +107,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                 fits = [f for f in (active.find(path) for active in stack) if f]
                 found.append(max(fits, key=lambda f: len(f[0])) if fits else (None, default))
                 keep.append(i)
-            out = frame.iloc[keep][["page_id", "host", "path"]]
-            yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+            if keep:
+                out = frame.iloc[keep][["page_id", "host", "path"]]
+                yield out.assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
 
     return (placed.unionByName(rules.mapInPandas(spread, schema))
             .repartition(parts, "range").sortWithinPartitions("range", "key", F.col("action").isNull())
-            .mapInPandas(sweep, "page_id long, host string, path string, rule string, verdict string"))
+            .mapInPandas(sweep, "page_id string, host string, path string, rule string, verdict string")
+            .withColumn("page_id", F.col("page_id").cast("long")))

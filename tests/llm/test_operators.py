@@ -109,6 +109,15 @@ def test_url_rules_equal_a_loop_over_rules(spark):
     assert sorted(map(str, [tuple(r) for r in found])) == sorted(str((i // 2, *judge(u))) for i, u in enumerate(urls))
 
 
+def test_url_rules_keep_large_ids(spark):
+    """Ids above 2**53 beside missing ones, and an empty table."""
+    schema, rules = "page_id long, url string", spark.createDataFrame([("a.net", "/", "block")], "host string, path string, action string")
+    ids = [2**53 + 1, 2**53 + 3, None, 2**62 + 1, None]
+    found = judge_urls(spark.createDataFrame([(i, "http://a.net/") for i in ids], schema), rules).collect()
+    assert sorted((r.page_id for r in found), key=str) == sorted(ids, key=str)
+    assert judge_urls(spark.createDataFrame([], schema), rules).count() == 0
+
+
 def test_flight_keeps_both_totals():
     rng = random.Random(1)
     sizes = sorted((rng.randint(1, 900) for _ in range(500)), reverse=True)
