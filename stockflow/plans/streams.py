@@ -17,7 +17,7 @@ from stockflow.plans.stock import SUPPLIER_RESTOCK_SQL
 from stockflow.session import work_path
 from stockflow.sources import schemas as S
 from stockflow.streaming import jobs as J
-from stockflow.streaming.sources import landed_stream, latest_batch
+from stockflow.streaming.sources import batches_before, landed_stream, latest_batch
 
 
 def _table_stream(spark: SparkSession, state_dir: str, name: str, schema, files_per_trigger: int | None) -> DataFrame:
@@ -70,15 +70,20 @@ def stream_restock_by_file(spark: SparkSession, state_dir: str) -> DataFrame:
     return products if latest is None else latest.select("sku", "name", "stock")
 
 
-def stream_process_by_file(spark: SparkSession, state_dir: str, run_ts: str | None = None) -> DataFrame:
-    """Process landed order files one batch per file, in landing order; returns
-    the orders after the last file."""
-    stored = read_state(spark, state_dir)
-    run = work_path(spark, "stream-batches")
-    J._run(J.start_process_by_file(order_stream(spark, state_dir), stored, run_timestamp(run_ts), run,
-                                   f"{run}/checkpoint"))
-    latest = SN.latest_snapshot(spark, f"{run}/state")
-    final = SN.read_snapshot(spark, latest) if latest else stored
+def stream_process_by_file(spark: SparkSession, state_dir: str, run_ts: str | None = None, out_dir: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Process the landed files of marketplace and partners as one batch each, in landing order.
+
+    Returns the orders after the last file.  A later call with the same ``out_dir``
+    takes in what has landed since and continues from the last committed state.
+    """
+    run = out_dir or work_path(spark, "stream-batches")
+    for feed in ("order_feed", "partner_feed"):
+        stream = _table_stream(spark, state_dir, feed, S.ORDER_FEED, files_per_trigger)
+        J._run(J.start_landing(stream, f"{run}/landed/{feed}", f"{run}/checkpoint/{feed}"))
+    landed = [batches_before(spark, f"{run}/landed/{feed}", 2 ** 62, S.ORDER_FEED).select(S.ORDER_FEED.fieldNames())
+              for feed in ("order_feed", "partner_feed")]
+    final = J.process_landed_files(landed[0].unionByName(landed[1]), read_state(spark, state_dir), run_timestamp(run_ts), run)
     return final.orders.select("order_id", "customer_cpf", "purchased_at", "total_value", "status")
 
 

@@ -106,6 +106,7 @@ STORED_TABLES = {
 }
 LANDED_TABLES = {
     "order_feed": ORDER_FEED,
+    "partner_feed": ORDER_FEED,
     "supplier_feed": SUPPLIER_FEED,
     "stock_seed": STOCK_SEED,
     "return_feed": RETURN_FEED,

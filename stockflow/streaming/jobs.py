@@ -3,14 +3,18 @@ registration and supplier restock, file by file as files land."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators import intake as I
 from stockflow.operators import stock as ST
+from stockflow.operators.filebatch import process_files
 from stockflow.operators.lineage import cut_lineage
+from stockflow.session import own_run
 from stockflow.sources import schemas as S
+from stockflow.sources import snapshots as SN
+from stockflow.sources.tables import State
 from stockflow.streaming.sources import batches_before, latest_batch_before, write_batch
 
 STAGED_STREAM_COLUMNS = ["file_name", "line_no", "landed_at", "order_id", "order_item_id", "purchase_date", "cpf",
@@ -34,8 +38,9 @@ def _new_lines(batch: DataFrame, sink: str, batch_id: int, key_type: str = "file
     so only the days of this batch are read.
     """
     lines = I.one_per_landing(batch).withColumn("landed_on", F.to_date("landed_at"))
-    days = lines.select("landed_on").distinct()
-    known = batches_before(batch.sparkSession, sink, batch_id, key_type).join(days, "landed_on", "left_semi")
+    # As literals, the days select folders of the sink before anything is read.
+    days = [row.landed_on for row in lines.select("landed_on").distinct().collect()]
+    known = batches_before(batch.sparkSession, sink, batch_id, key_type).filter(F.col("landed_on").isin(days))
     return lines.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
 
 
@@ -126,31 +131,34 @@ def start_restock(stream: DataFrame, products: DataFrame, sink: str, checkpoint:
     return _start(stream, apply, checkpoint)
 
 
-def start_process_by_file(stream: DataFrame, stored, run_ts, run_dir: str, checkpoint: str) -> StreamingQuery:
-    """Process landed order files as consecutive all-or-nothing batches.
+def start_landing(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append every landed line once, as it is, to the Parquet table ``sink``."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch(_new_lines(batch, sink, batch_id), sink, batch_id, "landed_on")
 
-    Every micro-batch runs its files in landing order against the newest
-    committed state and commits one snapshot (``run_dir/state/<batch_id>``)
-    together with the names of its files; a replayed micro-batch finds its
-    snapshot committed and does nothing, so a restart resumes at the first
-    uncommitted file.  A file landed again later is skipped.
-    """
-    from stockflow.operators.filebatch import process_files
-    from stockflow.sources import snapshots as SN
+    return _start(stream, land, checkpoint)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{run_dir}/state/{batch_id:012d}"
-        if SN.is_committed(spark, target):
-            return
-        done = batches_before(spark, f"{run_dir}/files", batch_id, "file_name string")
-        fresh = batch.join(done, "file_name", "left_anti")
-        previous = SN.latest_snapshot(spark, f"{run_dir}/state")
-        state = SN.read_snapshot(spark, previous) if previous else stored
-        result = process_files(state, fresh, run_ts)
-        write_batch(result.files, f"{run_dir}/files", batch_id)
-        write_batch(result.violations, f"{run_dir}/quarantine", batch_id)
-        SN.publish(result.state, target)
 
-    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def process_landed_files(landed: DataFrame, stored: State, run_ts: Column, run_dir: str) -> State:
+    """Process landed order files, each as one all-or-nothing batch in landing order, and commit them together.
+
+    Called when the streams have taken in what there is, so a file whose lines came
+    in several micro-batches is judged as a whole.  Each call takes the files that no
+    committed call has processed and continues from the newest committed state; after
+    a stop, the next call starts from there again.  Lines that land for a file after
+    it was processed change nothing; they are kept in ``late``.
+    """
+    spark = landed.sparkSession
+    previous = SN.latest_snapshot(spark, f"{run_dir}/state")
+    number = int(previous.rsplit("/", 1)[1]) + 1 if previous else 0
+    state = SN.read_snapshot(spark, previous) if previous else stored
+    done = batches_before(spark, f"{run_dir}/files", number, "file_name string, landed_at timestamp_ntz")
+    late = landed.join(done.select("file_name", F.col("landed_at").alias("until")), "file_name").filter("landed_at > until")
+    fresh = landed.join(done.select("file_name"), "file_name", "left_anti")
+    with own_run(spark, "landed-files-run"):
+        result = process_files(state, fresh, run_ts)
+        write_batch(result.files, f"{run_dir}/files", number)
+        write_batch(result.violations, f"{run_dir}/quarantine", number)
+        write_batch(late.drop("until"), f"{run_dir}/late", number)
+        SN.publish(result.state, f"{run_dir}/state/{number:012d}")
+    return SN.read_snapshot(spark, f"{run_dir}/state/{number:012d}")

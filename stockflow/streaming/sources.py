@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockflow.sources import snapshots as SN
 
@@ -35,7 +35,9 @@ def batches_before(spark: SparkSession, sink: str, batch_id: int, schema: str |
     """Rows written by earlier micro-batches (empty before the first)."""
     if not SN.exists(spark, sink):
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(sink)
+    # With a declared schema a sink whose batches were all empty reads as an empty table.
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = spark.read.schema(StructType([*declared.fields, StructField(BATCH_COLUMN, LongType())])).parquet(sink)
     return rows.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
 

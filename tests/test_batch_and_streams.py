@@ -257,3 +257,21 @@ def test_a_half_written_snapshot_does_not_stop_the_next_attempt(spark, tmp_path)
     assert not SN.is_committed(spark, target)
     SN.publish(state, target)
     assert SN.read_snapshot(spark, target).products.count() == 1
+
+
+def test_a_file_split_over_micro_batches_counts_as_a_whole(spark, tmp_path):
+    """The second part of a file holds an invalid line, which must stop the first part too; another file lands later."""
+    from stockflow.plans import streams as PS
+
+    row = lambda file, n, **v: feed_row(file_name=file, line_no=n, order_id=f"{file}-{n}", order_item_id=f"{file}-{n}", sku="A", cpf="1",
+                                        **({"quantity_purchased": "1", "item_price": "2"} | v))
+    bad, good = [row("bad", n) for n in (2, 3)] + [row("bad", 4, item_price="x")], [row("good", n) for n in (2, 3, 4)]
+    folder = write_state(spark, str(tmp_path / "in"), product_stock=[("A", "a", d(4))], partner_feed=[row("partner", 2)])
+    for part in (bad[:2] + good[:1], bad[2:] + good[1:]):
+        spark.createDataFrame(part, S.ORDER_FEED).coalesce(1).write.mode("append").parquet(f"{folder}/order_feed.parquet")
+    run = str(tmp_path / "run")
+    got = PS.stream_process_by_file(spark, folder, out_dir=run, files_per_trigger=1)
+    assert {r.order_id: r.status for r in got.collect()} == {f"{o}": "PROCESSADO" for o in ("good-2", "good-3", "good-4", "partner-2")}
+    spark.createDataFrame([row("later", 2)], S.ORDER_FEED).coalesce(1).write.mode("append").parquet(f"{folder}/order_feed.parquet")
+    again = {r.order_id: r.status for r in PS.stream_process_by_file(spark, folder, out_dir=run).collect()}
+    assert len(again) == 5 and again["later-2"] == "PENDENTE_COMPRA"
