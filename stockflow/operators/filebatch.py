@@ -3,7 +3,7 @@
 Processing files one by one (normalise, then allocate all new orders against
 the stock left by earlier files) is equivalent to one pass over all files:
 
-* a file with any invalid line is quarantined whole;
+* a file with any invalid line, or an order without a customer, is quarantined whole;
 * every key is decided by the earliest file that holds it (stored rows win),
   so each new row remembers the rank of the file that created it;
 * an order is allocated with the batch of the file that created it (stored
@@ -57,14 +57,15 @@ def process_files(state: State, feed: DataFrame, run_ts: Column) -> FileRun:
     """Process every landed file of ``feed`` in landing order, each as one batch."""
     checked = I.one_per_landing(I.clean_order_feed(feed))
     files = cut_lineage(rank_files(checked), "file-ranks")
-    violations = I.line_violations(checked)
+    # An order whose greatest cpf is '' points at no customer, which stops its file like a broken rule.
+    blank = (checked.filter(F.col("order_id").isNotNull()).groupBy("file_name", "order_id")
+             .agg(F.max("cpf").alias("_cpf"), F.min("line_no").alias("line_no")).filter(F.col("_cpf") == "")
+             .select("file_name", "line_no", "order_id", F.lit("missing").alias("rule"), F.lit("cpf").alias("column_name")))
+    violations = I.line_violations(checked).unionByName(blank)
     bad_files = violations.select("file_name").distinct().withColumn("quarantined", F.lit(True))
     files = files.join(bad_files, "file_name", "left").withColumn("quarantined", F.coalesce("quarantined", F.lit(False)))
     lines = checked.join(files.filter(~F.col("quarantined")).select("file_name", RANK), "file_name")
-    lines = lines.filter(F.col("order_id").isNotNull())
-    blank = (lines.groupBy(RANK, "order_id").agg(F.max("cpf").alias("_cpf"))
-             .filter(F.col("_cpf") == "").select(RANK, "order_id"))
-    usable = cut_lineage(lines.join(blank, [RANK, "order_id"], "left_anti"), "file-usable")
+    usable = cut_lineage(lines, "file-usable")
     typed = typed_lines(usable)
 
     customers = _first_per_key(

@@ -163,7 +163,8 @@ def test_files_in_one_pass_equal_a_loop_over_files(spark, tmp_path):
         line("f2.csv", 2, 2, "O3", "O3-1", "A", "3", "90"), line("f2.csv", 3, 2, "O1", "O1-2", "B", "1"),
         line("f3.csv", 2, 3, "O4", "O4-1", "B", "x"),  # unreadable quantity: the whole file is quarantined
         line("f3.csv", 3, 3, "O5", "O5-1", "A", "1"),
-        line("f4.csv", 2, 4, "O6", "O6-1", "A", "1", "5", cpf="2"), line("f4.csv", 3, 4, "O7", "O7-1", "C", "1", cpf=".-"),
+        line("f4.csv", 2, 4, "O6", "O6-1", "A", "1", "5", cpf="2"), line("f4.csv", 3, 4, "O7", "O7-1", "C", "1", cpf=".-"),  # O7 has no customer, which stops the file
+        line("f5.csv", 2, 5, "O8", "O8-1", "A", "1", "5", cpf="2"),
         line("f1.csv", 2, 1, "O1", "O1-1", "A", "3", "50"),  # f1 landed twice
     ]
     folder = write_state(spark, str(tmp_path / "in"), order_feed=feed_rows, product_stock=stock(A=6, B=1),
@@ -173,10 +174,9 @@ def test_files_in_one_pass_equal_a_loop_over_files(spark, tmp_path):
     one_pass = process_files(state, spark.read.parquet(os.path.join(folder, "order_feed.parquet")), ts).state
     loop = state
     feed = spark.read.parquet(os.path.join(folder, "order_feed.parquet"))
-    from stockflow.operators import intake as I
-    for name in ["f1.csv", "f2.csv", "f3.csv", "f4.csv"]:
+    for name in ["f1.csv", "f2.csv", "f3.csv", "f4.csv", "f5.csv"]:
         part = feed.filter(F.col("file_name") == name)
-        if not I.line_violations(I.clean_order_feed(part)).isEmpty():
+        if not B.split_feed(part).quarantined.isEmpty():
             continue
         loop, _ = B.process_batch(loop, part, ts)
         loop = B.materialise(loop, "loop")
@@ -185,7 +185,7 @@ def test_files_in_one_pass_equal_a_loop_over_files(spark, tmp_path):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
     statuses = {r.order_id: r.status for r in one_pass.orders.collect()}
     assert statuses == {"S1": "PROCESSADO", "O1": "PROCESSADO", "O2": "PENDENTE_COMPRA", "O3": "PENDENTE_COMPRA",
-                        "O6": "PROCESSADO"}
+                        "O8": "PROCESSADO"}
     streamed = {r.order_id: r.status for r in PS.stream_process_by_file(spark, folder).collect()}
     assert streamed == statuses
 
@@ -263,10 +263,11 @@ def test_a_file_split_over_micro_batches_counts_as_a_whole(spark, tmp_path):
     """The second part of a file holds an invalid line, which must stop the first part too; another file lands later."""
     from stockflow.plans import streams as PS
 
-    row = lambda file, n, **v: feed_row(file_name=file, line_no=n, order_id=f"{file}-{n}", order_item_id=f"{file}-{n}", sku="A", cpf="1",
-                                        **({"quantity_purchased": "1", "item_price": "2"} | v))
+    row = lambda file, n, **v: feed_row(file_name=file, line_no=n, order_id=f"{file}-{n}", order_item_id=f"{file}-{n}", sku="A",
+                                        **({"quantity_purchased": "1", "item_price": "2", "cpf": "1"} | v))
     bad, good = [row("bad", n) for n in (2, 3)] + [row("bad", 4, item_price="x")], [row("good", n) for n in (2, 3, 4)]
-    folder = write_state(spark, str(tmp_path / "in"), product_stock=[("A", "a", d(4))], partner_feed=[row("partner", 2)])
+    folder = write_state(spark, str(tmp_path / "in"), product_stock=[("A", "a", d(4))],
+                         partner_feed=[row("partner", 2), row("nobody", 2), row("nobody", 3, cpf=".-")])
     for part in (bad[:2] + good[:1], bad[2:] + good[1:]):
         spark.createDataFrame(part, S.ORDER_FEED).coalesce(1).write.mode("append").parquet(f"{folder}/order_feed.parquet")
     run = str(tmp_path / "run")
