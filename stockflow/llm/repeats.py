@@ -6,23 +6,31 @@ in several documents can repeat.  Their runs of text go to shards by anchor.  A
 shard sorts all its suffixes by prefixes of doubling length (the refinement of
 Larsson and Sadakane), and suffixes that stay together at 50 bytes are equal
 windows; the smallest document among them decides what the others lose.
+
+The text around a very frequent anchor fills several shards.  Each of them then
+passes on one copy of every window it holds, and tasks that own a range of the
+sorted windows merge these lists by binary search.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.text import groups, mix64
 from stockflow.operators.lineage import cut_lineage
+from stockflow.session import own_run, work_path
 
 WINDOW, GRAM = 50, 16
 SHARD_BYTES = 1_000_000
+MERGE_ROWS = 100_000
+_LEAN = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.compression.codec": "zstd"}
 _SPAN = WINDOW - GRAM + 1
 
 
@@ -76,27 +84,70 @@ def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(begins[:-1])
 
 
+def equal_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all windows of all segments: the segment, the place in it, and a number that equal windows share."""
+    n = np.array([len(s) for s in segments]) - WINDOW + 1
+    segment = np.repeat(np.arange(len(segments)), n)
+    window = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
+    order, begins = suffix_order(np.frombuffer(b"".join(segments), np.uint8))
+    group = np.empty(len(order), np.int64)
+    group[order] = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(order)))
+    return segment, window, group[np.arange(len(segment)) + segment * (WINDOW - 1)]
+
+
+def _smallest(group: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The smallest document of each group, by group number."""
+    low = np.full(group.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(low, group, docs)
+    return low
+
+
 def first_documents(segments: list[bytes], docs: np.ndarray) -> pd.DataFrame:
     """Runs (segment, a, b, first): the windows a to b of a segment occur first in document ``first``.
 
     ``docs`` has the smallest document of each segment.
     """
-    n = np.array([len(s) for s in segments]) - WINDOW + 1
-    segment = np.repeat(np.arange(len(segments)), n)
-    window = np.arange(len(segment)) - np.repeat(np.cumsum(n) - n, n)
-    order, begins = suffix_order(np.frombuffer(b"".join(segments), np.uint8))
-    place = np.arange(len(segment)) + segment * (WINDOW - 1)
-    owner = np.full(len(order), np.iinfo(np.int64).max)
-    owner[place] = docs[segment]
-    low = np.minimum.reduceat(owner[order], begins)
-    owner[order] = np.repeat(low, np.diff(begins, append=len(order)))
-    first = owner[place]
+    segment, window, group = equal_windows(segments)
+    first = _smallest(group, docs[segment])[group]
     begin = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (segment[1:] != segment[:-1])]))
     end = np.concatenate([begin[1:], [len(first)]]) - 1
     return pd.DataFrame({"segment": segment[begin], "a": window[begin], "b": window[end], "first": first[begin]})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def shard_windows(segments: list[bytes], docs: np.ndarray) -> pd.DataFrame:
+    """Rows (segment, a, b, first, same, head): each window alone, its number in the shard, and its bytes once a number."""
+    segment, window, group = equal_windows(segments)
+    _, head, same = np.unique(group, return_index=True, return_inverse=True)
+    heads = np.full(len(same), None, object)
+    heads[head] = [segments[segment[i]][window[i]:window[i] + WINDOW] for i in head]
+    return pd.DataFrame({"segment": segment, "a": window, "b": window, "first": _smallest(same, docs[segment])[same],
+                         "same": same, "head": heads})
+
+
+def merge_shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first document of every window over all shards, for one range of the sorted windows."""
+    rows = list(frames)
+    if rows:
+        rows = pd.concat(rows)
+        heads = np.array(rows["head"].tolist(), f"S{WINDOW}")
+        at = np.searchsorted(np.unique(heads), heads)
+        yield rows[["shard", "same"]].assign(first=_smallest(at, rows["first"].to_numpy())[at])
+
+
+@contextmanager
+def _lean_disks(spark: SparkSession) -> Iterator[None]:
+    """Drop the shuffle files of each step once its table is written, and pack these tables tightly."""
+    before = {key: spark.conf.get(key, None) for key in _LEAN}
+    for key, value in _LEAN.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text) for every row of ``docs`` (doc_id, text).
 
     Removed is every byte of a 50-byte string that also starts in a document with
@@ -105,26 +156,56 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept_text`` is the rest as bytes, since a cut may split a character.
     """
     docs = docs.select("doc_id", "text")
-    known = docs.filter("doc_id IS NOT NULL")
-    encode = lambda text: np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    spark = docs.sparkSession
+    spans = work_path(spark, "repeated-spans")
+    with own_run(spark, "repeats"), _lean_disks(spark):
+        _repeated_spans(docs.filter("doc_id IS NOT NULL"), shard_bytes).write.parquet(spans)
+
+    def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, texts in groups(frames):
+            out = []
+            for doc, text, spans in zip(frame["doc_id"], texts, frame["spans"]):
+                data = _encode(text)
+                change = np.zeros(len(data) + 1, np.int32)
+                if spans is not None:
+                    spans = np.asarray(spans)
+                    np.add.at(change, spans[::2], 1)
+                    np.add.at(change, spans[1::2] + WINDOW, -1)
+                gone = np.cumsum(change[:-1]) > 0
+                kept = data[~gone].tobytes()
+                n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
+                out.append((doc, len(data), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept))
+            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+    # Ids travel as text: beside a missing one, pandas would round large numbers.
+    return (docs.join(spark.read.parquet(spans), "doc_id", "left").withColumn("doc_id", F.col("doc_id").cast("string"))
+            .mapInPandas(remove, "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
+
+
+def _encode(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
+
+def _repeated_spans(known: DataFrame, shard_bytes: int) -> DataFrame:
+    """(doc_id, spans): first and last window of each run that an earlier document holds, in one list."""
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
-            found = [np.unique(window_anchors(encode(t))).view(np.int64) for t in texts]
+            found = [np.unique(window_anchors(_encode(t))).view(np.int64) for t in texts]
             yield pd.DataFrame({"anchor": np.concatenate(found),
                                 "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f in found])})
 
     # One pass by anchor; a window spills a hot one to disk, and no join deals the rows again.
     same = Window.partitionBy("anchor")
-    by_doc = (known.mapInPandas(anchors, "anchor long, doc_id long")
-              .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-              .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
+    by_doc = cut_lineage(known.mapInPandas(anchors, "anchor long, doc_id long")
+                         .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
+                         .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
             out = []
             for doc, text, wanted in zip(frame["doc_id"], texts, frame["anchors"]):
-                data = encode(text)
+                data = _encode(text)
                 found = window_anchors(data)
                 if not len(found):
                     continue
@@ -139,43 +220,35 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .withColumn("content", F.xxhash64("segment")), "shared-segments")
     distinct = cut_lineage(pieces.groupBy("anchor", "content").agg(
         F.min("doc_id").alias("doc_id"), F.first("segment").alias("segment")), "distinct-segments")
-    total = distinct.agg(F.sum(F.length("segment"))).first()[0] or 0
-    shards = 1 + total // SHARD_BYTES
+    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("segment")).alias("size"))
+    hot = cut_lineage(sizes.filter(F.col("size") > shard_bytes).select("anchor", F.lit(True).alias("hot")), "hot-anchors")
+    shards = 1 + (distinct.agg(F.sum(F.length("segment"))).first()[0] or 0) // shard_bytes
 
     def rank(frame: pd.DataFrame) -> pd.DataFrame:
-        several = frame["anchor"].duplicated(keep=False)
-        alone, frame = frame[~several], frame[several]
+        dealt = frame["hot"].to_numpy(bool)
+        several = frame["anchor"].duplicated(keep=False) & ~dealt
+        alone = frame[~several & ~dealt]
         found = [alone[["anchor", "content"]].assign(a=0, b=alone["segment"].map(len) - WINDOW, first=alone["doc_id"])]
-        if len(frame):
-            runs = first_documents(frame["segment"].tolist(), frame["doc_id"].to_numpy())
-            at = runs.pop("segment").to_numpy()
-            found.append(runs.assign(anchor=frame["anchor"].to_numpy()[at], content=frame["content"].to_numpy()[at]))
-        return pd.concat(found)[["anchor", "content", "a", "b", "first"]]
-
-    firsts = (distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-              .groupBy("shard").applyInPandas(rank, "anchor long, content long, a int, b int, first long"))
-
-    # Runs of windows that an earlier document holds, as positions in the text.
-    lost = (pieces.select("anchor", "content", "doc_id", "begin").join(firsts, ["anchor", "content"])
+        for part, search in ((frame[several], first_documents), (frame[dealt], shard_windows)):
+            if len(part):
+                runs = search(part["segment"].tolist(), part["doc_id"].to_numpy())
+                at = runs.pop("segment").to_numpy()
+                found.append(runs.assign(anchor=part["anchor"].to_numpy()[at], content=part["content"].to_numpy()[at]))
+        return (pd.concat(found).reindex(columns=["anchor", "content", "a", "b", "first", "same", "head"])
+                .fillna({"same": -1}).assign(shard=frame["shard"].iloc[0]))
+
+    # All segments of an anchor share a shard, but those of a hot one are dealt by content.
+    ranked = cut_lineage(distinct.join(hot, "anchor", "left").withColumn("hot", F.col("hot").isNotNull())
+                         .withColumn("shard", F.pmod(F.xxhash64("anchor", F.when(F.col("hot"), F.col("content"))), F.lit(shards)))
+                         .groupBy("shard").applyInPandas(
+        rank, "anchor long, content long, a int, b int, first long, same long, head binary, shard long"), "ranked-windows")
+    heads = ranked.filter("head IS NOT NULL").select("shard", "same", "first", "head")
+    merged = (heads.repartitionByRange(1 + heads.count() // MERGE_ROWS, "head")
+              .mapInPandas(merge_shards, "shard long, same long, first long"))
+    columns = ["anchor", "content", "a", "b", "first"]
+    firsts = (ranked.filter("same < 0").select(columns)
+              .unionByName(ranked.filter("same >= 0").drop("first").join(merged, ["shard", "same"]).select(columns)))
+
+    return (pieces.select("anchor", "content", "doc_id", "begin").join(firsts, ["anchor", "content"])
             .filter("first < doc_id").groupBy("doc_id")
             .agg(F.flatten(F.collect_list(F.array(F.col("begin") + F.col("a"), F.col("begin") + F.col("b")))).alias("spans")))
-
-    def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, texts in groups(frames):
-            out = []
-            for doc, text, spans in zip(frame["doc_id"], texts, frame["spans"]):
-                data = encode(text)
-                change = np.zeros(len(data) + 1, np.int32)
-                if spans is not None:
-                    spans = np.asarray(spans)
-                    np.add.at(change, spans[::2], 1)
-                    np.add.at(change, spans[1::2] + WINDOW, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                kept = data[~gone].tobytes()
-                n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-                out.append((doc, len(data), int(gone.sum()), n_spans, hashlib.sha256(kept).hexdigest(), kept))
-            result = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
-            yield result.assign(doc_id=frame["doc_id"].to_numpy())
-
-    return docs.join(lost, "doc_id", "left").mapInPandas(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")

@@ -12,7 +12,7 @@ from stockflow.llm.language import identify_language, train_language_model
 from stockflow.llm.mixing import fly, mix_sources
 from stockflow.llm.near_copies import SKETCH, near_copy_groups, shingle_profiles
 from stockflow.llm.quality import fit_trigrams, quality_report
-from stockflow.llm.repeats import remove_repeats
+from stockflow.llm.repeats import SHARD_BYTES, remove_repeats
 from stockflow.llm.secrets import MASK, example_findings, mask_secrets, train_secret_filter
 from stockflow.llm.toxicity import score_toxicity, train_toxicity
 from stockflow.llm.transcripts import parse_transcripts
@@ -87,11 +87,19 @@ def test_repeats_equal_a_search_of_every_window(docs, texts, nothing):
                 gone[p:p + 50] = b"\1" * 50
         kept = bytes(c for c, g in zip(data, gone) if not g)
         expected[i * 3] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest(), kept)
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept_text))
-            for r in remove_repeats(docs).collect()} == expected
+    for shard_bytes in (SHARD_BYTES, 150):  # with small shards, every frequent anchor fills several
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept_text))
+                for r in remove_repeats(docs, shard_bytes).collect()} == expected
     assert remove_repeats(nothing).count() == 0
 
 
+def test_repeats_keep_large_ids_beside_missing_ones(spark):
+    text = "A passage made up for this test, long enough to fill more than one window of bytes."
+    rows = [(2**53 + 1, text), (2**53 + 2, text), (None, text)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {2**53 + 1: 0, 2**53 + 2: len(text), None: 0}
+
+
 def test_url_rules_equal_a_loop_over_rules(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.a.net", "", "block"), ("org", "/x", "block"), ("", "/", "block")]
     urls = ["http://a.net/en/1", "http://A.NET/en?x", "https://c.b.a.net", "http://net", "http://xa.net/en/", "ftp://o.org/x#y",
