@@ -20,6 +20,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +49,23 @@ def window_anchors(data: np.ndarray) -> np.ndarray:
     return np.minimum(low[:-(_SPAN - 32)], low[_SPAN - 32:])
 
 
-def _runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and end of the runs of windows with one anchor."""
-    cuts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
-    return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchors)]])
+def anchor_runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """The bytes of all texts, where each text begins, and the runs of windows with one anchor.
+
+    A run (text, anchor, begin, end) holds the windows from ``begin`` to ``end``, counted over all bytes, and lies in one text.
+    """
+    parts = [t.encode("utf-8", "replace") for t in texts]
+    sizes = np.array([len(p) for p in parts])
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    anchors = window_anchors(data)
+    text = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+    place = np.flatnonzero(text[:len(anchors)] == text[len(text) - len(anchors):])
+    anchors, text = anchors[place], text[place]
+    cuts = np.flatnonzero((anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])) + 1
+    begin = np.concatenate([[0], cuts]) if len(place) else cuts
+    end = np.concatenate([cuts, [len(place)]])[:len(begin)] - 1
+    return data, np.cumsum(sizes) - sizes, pd.DataFrame(
+        {"text": text[begin], "anchor": anchors[begin].view(np.int64), "begin": place[begin], "end": place[end]})
 
 
 def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +173,10 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame
     spark = docs.sparkSession
     spans = work_path(spark, "repeated-spans")
     with own_run(spark, "repeats"), _lean_disks(spark):
-        _repeated_spans(docs.filter("doc_id IS NOT NULL"), shard_bytes).write.parquet(spans)
+        segments = work_path(spark, "shared-segments")
+        with own_run(spark, "anchors"):
+            _write_shared_segments(docs.filter("doc_id IS NOT NULL"), segments)
+        _repeated_spans(spark.read.parquet(segments), shard_bytes).write.parquet(spans)
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
@@ -187,13 +204,12 @@ def _encode(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
 
-def _repeated_spans(known: DataFrame, shard_bytes: int) -> DataFrame:
-    """(doc_id, spans): first and last window of each run that an earlier document holds, in one list."""
+def _write_shared_segments(known: DataFrame, path: str) -> None:
+    """Write (anchor, doc_id, begin, segment, content): the runs of text around anchors that several documents have."""
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
-            found = [np.unique(window_anchors(_encode(t))).view(np.int64) for t in texts]
-            yield pd.DataFrame({"anchor": np.concatenate(found),
-                                "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(f) for f in found])})
+            runs = anchor_runs(texts)[2][["text", "anchor"]].drop_duplicates()
+            yield pd.DataFrame({"anchor": runs["anchor"], "doc_id": frame["doc_id"].to_numpy()[runs["text"]]})
 
     # One pass by anchor; a window spills a hot one to disk, and no join deals the rows again.
     same = Window.partitionBy("anchor")
@@ -201,44 +217,57 @@ def _repeated_spans(known: DataFrame, shard_bytes: int) -> DataFrame:
                          .withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
                          .filter("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, texts in groups(frames):
-            out = []
-            for doc, text, wanted in zip(frame["doc_id"], texts, frame["anchors"]):
-                data = _encode(text)
-                found = window_anchors(data)
-                if not len(found):
-                    continue
-                begin, end = _runs(found)
-                hit = np.isin(found[begin].view(np.int64), wanted)
-                out += [(a, doc, int(b), data[b:e + WINDOW - 1].tobytes())
-                        for a, b, e in zip(found[begin[hit]].view(np.int64).tolist(), begin[hit], end[hit])]
-            yield pd.DataFrame(out, columns=["anchor", "doc_id", "begin", "segment"])
-
-    pieces = cut_lineage(known.join(by_doc, "doc_id").mapInPandas(
-        cut, "anchor long, doc_id long, begin int, segment binary")
-        .withColumn("content", F.xxhash64("segment")), "shared-segments")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame, texts in groups(b.to_pandas() for b in batches):
+            data, starts, runs = anchor_runs(texts)
+            # One search for all texts: a number for each text is mixed into its anchors.
+            salt = mix64(np.arange(1, len(texts) + 1, dtype=np.uint64)).view(np.int64)
+            wanted = np.concatenate(frame["anchors"].tolist()) ^ np.repeat(salt, frame["anchors"].map(len))
+            runs = runs[np.isin(runs["anchor"].to_numpy() ^ salt[runs["text"]], wanted)]
+            text, begin = runs["text"].to_numpy(), runs["begin"].to_numpy()
+            sizes = runs["end"].to_numpy() - begin + WINDOW
+            ends = np.cumsum(sizes)
+            content = data[np.arange(sizes.sum()) + np.repeat(begin - ends + sizes, sizes)]
+            offsets = np.concatenate([[0], ends]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs["anchor"].to_numpy()), pa.array(frame["doc_id"].to_numpy()[text]),
+                 pa.array((begin - starts[text]).astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(offsets), pa.py_buffer(content)])],
+                ["anchor", "doc_id", "begin", "segment"])
+
+    known.join(by_doc, "doc_id").mapInArrow(cut, "anchor long, doc_id long, begin int, segment binary").withColumn(
+        "content", F.xxhash64("segment")).write.parquet(path)
+
+
+def _repeated_spans(pieces: DataFrame, shard_bytes: int) -> DataFrame:
+    """(doc_id, spans): first and last window of each run that an earlier document holds, in one list."""
     distinct = cut_lineage(pieces.groupBy("anchor", "content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("segment").alias("segment")), "distinct-segments")
-    sizes = distinct.groupBy("anchor").agg(F.sum(F.length("segment")).alias("size"))
-    hot = cut_lineage(sizes.filter(F.col("size") > shard_bytes).select("anchor", F.lit(True).alias("hot")), "hot-anchors")
-    shards = 1 + (distinct.agg(F.sum(F.length("segment"))).first()[0] or 0) // shard_bytes
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("segment").alias("segment")).withColumn("size", F.length("segment")), "distinct-segments")
+    shards = 1 + (distinct.agg(F.sum("size")).first()[0] or 0) // shard_bytes
+    # A hot anchor overfills its shard, so only the anchors of overfull shards are counted one by one.
+    dealt = distinct.select("anchor", "size", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    overfull = F.sum("size") > 2 * shard_bytes
+    full = cut_lineage(dealt.groupBy("shard").agg(overfull.alias("full")).filter("full").select("shard"), "full-shards")
+    hot = cut_lineage(dealt.join(full, "shard").groupBy("anchor").agg(overfull.alias("hot")).filter("hot"), "hot-anchors")
 
     def rank(frame: pd.DataFrame) -> pd.DataFrame:
         dealt = frame["hot"].to_numpy(bool)
         several = frame["anchor"].duplicated(keep=False) & ~dealt
         alone = frame[~several & ~dealt]
-        found = [alone[["anchor", "content"]].assign(a=0, b=alone["segment"].map(len) - WINDOW, first=alone["doc_id"])]
+        found = [alone[["anchor", "content"]].assign(
+            a=0, b=alone["segment"].map(len) - WINDOW, first=alone["doc_id"], last=alone["last"])]
         for part, search in ((frame[several], first_documents), (frame[dealt], shard_windows)):
             if len(part):
                 runs = search(part["segment"].tolist(), part["doc_id"].to_numpy())
                 at = runs.pop("segment").to_numpy()
-                found.append(runs.assign(anchor=part["anchor"].to_numpy()[at], content=part["content"].to_numpy()[at]))
-        return (pd.concat(found).reindex(columns=["anchor", "content", "a", "b", "first", "same", "head"])
-                .fillna({"same": -1}).assign(shard=frame["shard"].iloc[0]))
+                found.append(runs.assign(**{c: part[c].to_numpy()[at] for c in ("anchor", "content", "last")}))
+        found = pd.concat(found).reindex(columns=["anchor", "content", "a", "b", "first", "last", "same", "head"])
+        found = found.fillna({"same": -1}).assign(shard=frame["shard"].iloc[0])
+        # What no later document holds takes nothing away; windows of hot anchors wait for the other shards.
+        return found[(found["first"] < found["last"]) | (found["same"] >= 0)].drop(columns="last")
 
     # All segments of an anchor share a shard, but those of a hot one are dealt by content.
-    ranked = cut_lineage(distinct.join(hot, "anchor", "left").withColumn("hot", F.col("hot").isNotNull())
+    ranked = cut_lineage(distinct.drop("size").join(hot, "anchor", "left").withColumn("hot", F.col("hot").isNotNull())
                          .withColumn("shard", F.pmod(F.xxhash64("anchor", F.when(F.col("hot"), F.col("content"))), F.lit(shards)))
                          .groupBy("shard").applyInPandas(
         rank, "anchor long, content long, a int, b int, first long, same long, head binary, shard long"), "ranked-windows")
