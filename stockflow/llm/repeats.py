@@ -205,7 +205,7 @@ def _encode(text: str) -> np.ndarray:
 
 
 def _write_shared_segments(known: DataFrame, path: str) -> None:
-    """Write (anchor, doc_id, begin, segment, content): the runs of text around anchors that several documents have."""
+    """Write (anchor, doc_id, begin, segment): the runs of text around anchors that several documents have."""
     def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, texts in groups(frames):
             runs = anchor_runs(texts)[2][["text", "anchor"]].drop_duplicates()
@@ -235,14 +235,14 @@ def _write_shared_segments(known: DataFrame, path: str) -> None:
                  pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(offsets), pa.py_buffer(content)])],
                 ["anchor", "doc_id", "begin", "segment"])
 
-    known.join(by_doc, "doc_id").mapInArrow(cut, "anchor long, doc_id long, begin int, segment binary").withColumn(
-        "content", F.xxhash64("segment")).write.parquet(path)
+    known.join(by_doc, "doc_id").mapInArrow(cut, "anchor long, doc_id long, begin int, segment binary").write.parquet(path)
 
 
 def _repeated_spans(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     """(doc_id, spans): first and last window of each run that an earlier document holds, in one list."""
-    distinct = cut_lineage(pieces.groupBy("anchor", "content").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("segment").alias("segment")).withColumn("size", F.length("segment")), "distinct-segments")
+    content = F.xxhash64("segment").alias("content")
+    distinct = cut_lineage(pieces.groupBy("anchor", "segment").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+                           .select("*", content, F.length("segment").alias("size")), "distinct-segments")
     shards = 1 + (distinct.agg(F.sum("size")).first()[0] or 0) // shard_bytes
     # A hot anchor overfills its shard, so only the anchors of overfull shards are counted one by one.
     dealt = distinct.select("anchor", "size", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
@@ -278,6 +278,6 @@ def _repeated_spans(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     firsts = (ranked.filter("same < 0").select(columns)
               .unionByName(ranked.filter("same >= 0").drop("first").join(merged, ["shard", "same"]).select(columns)))
 
-    return (pieces.select("anchor", "content", "doc_id", "begin").join(firsts, ["anchor", "content"])
+    return (pieces.select("anchor", content, "doc_id", "begin").join(firsts, ["anchor", "content"])
             .filter("first < doc_id").groupBy("doc_id")
             .agg(F.flatten(F.collect_list(F.array(F.col("begin") + F.col("a"), F.col("begin") + F.col("b")))).alias("spans")))
