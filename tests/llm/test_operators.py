@@ -93,6 +93,12 @@ def test_repeats_equal_a_search_of_every_window(docs, texts, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_quality_keeps_large_ids_beside_missing_ones(spark):
+    rows = [(2**53 + 1, "one two", "en"), (None, "three", "en"), (2**53 + 3, "", None)]
+    found = quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_words for r in found} == {2**53 + 1: 2, None: 1, 2**53 + 3: 0}
+
+
 def test_repeats_keep_large_ids_beside_missing_ones(spark):
     text = "A passage made up for this test, long enough to fill more than one window of bytes."
     rows = [(2**53 + 1, text), (2**53 + 2, text), (None, text)]
