@@ -256,3 +256,26 @@ FROM (SELECT file_name, max(landed_at) AS landed_at, count(*) AS rows, count(DIS
 LEFT JOIN (SELECT file_name, count(DISTINCT line_no) AS invalid_lines FROM violations GROUP BY file_name) v
   ON v.file_name = f.file_name
 """
+
+
+def reconcile_orders_with_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Fulfilled orders not debited for exactly their lines, other orders that were debited, and waiting ones without a request."""
+    return Q.unreconciled_orders(*tables(spark, state_dir, "order_book", "order_book_lines", "movement_history", "request_history"))
+
+
+RECONCILE_ORDERS_WITH_LEDGER_SQL = """
+WITH ordered AS (SELECT order_id, sku, sum(quantity) AS q FROM order_book_lines GROUP BY ALL),
+debited AS (SELECT order_id, sku, sum(quantity_debited) AS q FROM movement_history GROUP BY ALL),
+amounts AS (
+  SELECT o.order_id, k.sku, o.status, d.order_id IS NOT NULL AS moved,
+         CAST(coalesce(l.q, 0) AS DECIMAL(20,2)) AS ordered, CAST(coalesce(d.q, 0) AS DECIMAL(20,2)) AS debited
+  FROM (SELECT order_id, sku FROM ordered UNION SELECT order_id, sku FROM debited) k JOIN order_book o ON o.order_id = k.order_id
+  LEFT JOIN ordered l ON l.order_id = k.order_id AND l.sku IS NOT DISTINCT FROM k.sku
+  LEFT JOIN debited d ON d.order_id = k.order_id AND d.sku IS NOT DISTINCT FROM k.sku)
+SELECT order_id, 'debit' AS rule, sku, status, ordered, debited FROM amounts WHERE status = 'PROCESSADO' AND ordered <> debited
+UNION ALL
+SELECT order_id, 'not_fulfilled', sku, status, ordered, debited FROM amounts WHERE status IS DISTINCT FROM 'PROCESSADO' AND moved
+UNION ALL
+SELECT order_id, 'no_request', NULL, status, NULL, NULL FROM order_book o
+WHERE status = 'PENDENTE_COMPRA' AND NOT EXISTS (SELECT 1 FROM request_history r WHERE r.order_id = o.order_id)
+"""

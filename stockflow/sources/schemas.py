@@ -18,6 +18,7 @@ ORDER_STATUSES = (STATUS_NEW, STATUS_FULFILLED, STATUS_AWAITING_PURCHASE)
 
 # Purchase request status written with every new request.
 REQUEST_PENDING = "PENDENTE"
+REQUEST_CLOSED = "ATENDIDO"  # the order that needed it has been shipped
 
 # Name prefix for products first registered by a supplier receipt.
 PLACEHOLDER_NAME_PREFIX = "Produto "
