@@ -242,6 +242,20 @@ def test_secrets_are_masked_and_lookalikes_stay(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+def test_short_passwords_and_keys_with_slashes_are_masked(spark, nothing):
+    # All secrets are made up for this test.
+    secrets = ["mapleriverdune", "quietotterlamphillsideview", "k7Gd2pQz", "wJa9/xUt1nFEMI/K7MDENGbPxRfiCYzQ4tLm0ks2", "tR!8vq#Lm2"]
+    forms = ['password = "{}" # local', "db_password: {} for tests", "connect with pwd={} now", 'secret_key = "{}"', "password: '{}'"]
+    rows = [(i if i % 2 else None, form.format(secret)) for i, (form, secret) in enumerate(zip(forms, secrets))]
+    clean = [(None, "Enter your password: please wait"), (None, "token: null and secret = None"), (8, "see usr/share/parser2/readme.txt and tool-1.24.3-x86_64"),
+             (9, "The auth token expired at 10:15, reset the password."), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows + clean, "doc_id long, text string")
+    model = train_secret_filter(example_findings(spark))
+    expected = [(i, form.format(MASK)) for (i, _), form in zip(rows, forms)] + clean
+    assert sorted(map(str, map(tuple, mask_secrets(docs, model).collect()))) == sorted(map(str, expected))
+    assert mask_secrets(nothing, model).count() == 0
+
+
 def test_transcripts_in_pieces_equal_the_whole(spark):
     # A made-up chat; every third turn has lost its marker.
     lines = []
