@@ -6,7 +6,7 @@ last return the columns of the documents.  ``run`` applies them in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.contamination import find_contamination
@@ -17,6 +17,11 @@ from stockflow.llm.toxicity import score_toxicity, train_toxicity
 from stockflow.operators.lineage import cut_lineage
 
 
+def _row_key() -> Column:
+    """The document's id; rows without one are told apart by their text."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half, with a model learned from the labelled ones."""
     model = train_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -27,15 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near copies, the one with the smallest id; of rows that share an id, one."""
     copies = near_copy_groups(docs).filter("NOT kept").select("doc_id").distinct()
-    again = Window.partitionBy("doc_id").orderBy("text")
+    again = Window.partitionBy(_row_key()).orderBy("text")
     return (docs.join(copies, "doc_id", "left_anti").withColumn("_again", F.row_number().over(again))
             .filter("_again = 1 OR doc_id IS NULL").select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = find_contamination(docs.select(_row_key().alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hit = found.select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.withColumn("_key", _row_key()).join(hit, F.col("_key") == F.col("_hit"), "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +53,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the training mix; ``copies`` says how often each is taken."""
+    """The documents of the training mix; ``copies`` says how often each is taken, in place of an earlier column of that name."""
+    docs = docs.drop("copies")
     taken = (mix_sources(docs).filter("copies > 0").groupBy("source", "doc_id").agg(F.first("copies").alias("copies"))
              .select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), "copies"))
     same = docs["source"].eqNullSafe(taken["_source"]) & docs["doc_id"].eqNullSafe(taken["_doc_id"])

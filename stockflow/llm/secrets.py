@@ -57,7 +57,7 @@ def find_candidates(docs: DataFrame, *keys: str) -> DataFrame:
     extract = lambda pattern: F.regexp_extract_all("word", F.lit(pattern), F.lit(1))
     behind = F.col("before").rlike(_NAME + r" ?[:=]+$")
     values = F.concat(extract(_NAME + "[:=]+[\"'`]*" + _VALUE), F.when(behind, extract("^[\"'`(]*" + _VALUE)).otherwise(F.array().cast("array<string>")))
-    keys_found = F.when(F.col("word").rlike("://|^www"), extract(_URL_PART)).otherwise(extract(_KEY))
+    keys_found = F.when(F.col("word").rlike("://|@|^www"), extract(_URL_PART)).otherwise(extract(_KEY))
     # A key inside a value that was taken whole is no candidate of its own.
     others = F.filter(keys_found, lambda k: k.rlike(r"\d") & ~F.exists("_values", lambda v: F.contains(v, k)))
     return (found.withColumn("_values", values)
