@@ -102,3 +102,33 @@ def decision_log(alloc: Allocation) -> DataFrame:
     v = alloc.verdicts
     return v.select("order_id", F.col("priority").alias("position"),
                     decision_message(F.col("order_id"), F.col("total_value"), F.col("status")).alias("message"))
+
+
+def last_run_time(ledger: DataFrame, requests: DataFrame) -> Column:
+    """The latest time in the ledger and the purchase requests, as a literal; null if neither has one."""
+    times = ledger.select("moved_at").union(requests.select("requested_at"))
+    return F.lit(times.agg(F.max("moved_at").cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def reopened_orders(orders: DataFrame, ledger: DataFrame, requests: DataFrame, undone: Column) -> DataFrame:
+    """(order_id, reopened, movements, requests): orders named by rows of the run at ``undone``.
+
+    ``reopened`` is the status that the other rows show; a status that no allocation gives stays.
+    """
+    rows = (ledger.select("order_id", F.col("moved_at").alias("at"), F.lit(True).alias("moved"))
+            .union(requests.select("order_id", F.col("requested_at").alias("at"), F.lit(False).alias("moved"))))
+    gone, moved = F.coalesce(F.col("at") == undone, F.lit(False)), F.col("moved")
+    per_order = rows.groupBy("order_id").agg(
+        F.count_if(gone & moved).alias("movements"), F.count_if(gone & ~moved).alias("requests"),
+        F.bool_or(~gone & moved).alias("still_moved"), F.bool_or(~gone & ~moved).alias("still_asked"))
+    shown = (F.when(F.col("still_moved"), S.STATUS_FULFILLED).when(F.col("still_asked"), S.STATUS_AWAITING_PURCHASE).otherwise(S.STATUS_NEW))
+    decided = F.coalesce(F.col("status").isin(S.STATUS_FULFILLED, S.STATUS_AWAITING_PURCHASE), F.lit(False))
+    return (orders.select("order_id", "status").join(per_order.filter("movements + requests > 0"), "order_id")
+            .select("order_id", F.when(decided, shown).otherwise(F.col("status")).alias("reopened"), "movements", "requests"))
+
+
+def returned_stock(products: DataFrame, removed: DataFrame) -> DataFrame:
+    """Products with the quantities of ``removed`` ledger rows added back; an unknown stock stays unknown."""
+    back = removed.groupBy("sku").agg(F.sum("quantity_debited").alias("_back"))
+    return (products.join(back, "sku", "left")
+            .select("sku", "name", (F.col("stock") + F.coalesce("_back", F.lit(0))).cast(S.QUANTITY).alias("stock")))
