@@ -21,7 +21,7 @@ MASK = "[SECRET]"
 _KEY = rf"([A-Za-z0-9+/_.-]{{{MIN_LENGTH - 1},}}[A-Za-z0-9+/_-]={{0,2}})"
 _URL_PART = rf"([A-Za-z0-9+_-]{{{MIN_LENGTH},}}={{0,2}})"  # in addresses, slashes and dots separate
 _CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential"
-_NAME = r"(?i)(?:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential)[\w.-]*[\"'`\]]*"
+_NAME = r"(?i)(?:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential)[\w.-]{0,60}[\"'`\]]*"
 _VALUE = rf"([^\s\"'`,;&()<>]{{{MIN_ASSIGNED - 1},}}[^\s\"'`,;&()<>.])"
 _LOOKALIKE = r"(?i)sha\d|md5|commit|checksum|digest|uuid|isbn|order|invoice|version|revision|etag|phone|card|build"
 _DICTIONARY = (r"(?i)please|required|enter|expired|must|should|optional|string|reset|field|forgot|null|none|true|false|environ|getenv|"
