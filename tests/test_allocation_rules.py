@@ -91,6 +91,18 @@ def test_chain_of_orders_worst_case(spark, tmp_path, tail):
     assert all(v[f"O{i:02d}"] == ("PROCESSADO" if i % 2 else "PENDENTE_COMPRA") for i in range(1, n + 1))
 
 
+def test_orders_in_line_for_one_sku_need_few_rounds(spark, tmp_path):
+    # One unit, then all that was left before it: each large order hangs on the small one just ahead.
+    n = 24
+    needs = [q for left in range(n, 0, -1) for q in (1, left)]
+    folder = write_state(spark, str(tmp_path), order_book=orders(*[(f"O{k:02d}", 1000 - k) for k in range(2 * n)]),
+                         order_book_lines=lines(*[(f"i{k:02d}", f"O{k:02d}", "A", q) for k, q in enumerate(needs)]),
+                         product_stock=stock(A=n))
+    alloc, v = verdicts(spark, folder, 0)
+    assert [k for k in range(2 * n) if v[f"O{k:02d}"] == "PROCESSADO"] == [*range(0, 2 * n, 2)]
+    assert alloc.rounds <= 3
+
+
 def test_lines_of_one_order_are_checked_alone(spark, tmp_path, tail):
     folder = write_state(spark, str(tmp_path), order_book=orders(("X", 20), ("Y", 10)),
                          order_book_lines=lines(("x1", "X", "A", 6), ("x2", "X", "A", 6), ("y1", "Y", "A", 1)),
