@@ -103,6 +103,19 @@ def test_orders_in_line_for_one_sku_need_few_rounds(spark, tmp_path):
     assert alloc.rounds <= 3
 
 
+def test_long_chains_are_decided_range_by_range(spark, tmp_path):
+    # As many chains as in the test above have links: verdict i hangs on verdict i - 1, so walks alone need one for each.
+    n, chains = 30, 40
+    o = orders(*[(f"O{c:02d}-{i:02d}", 1000 - i) for i in range(n) for c in range(chains)])
+    li = [(f"i{c:02d}-{i:02d}-{k}", f"O{c:02d}-{i:02d}", f"S{c:02d}-{i + k:02d}", 1)
+          for i in range(n) for c in range(chains) for k in (0, 1)]
+    folder = write_state(spark, str(tmp_path), order_book=o, order_book_lines=lines(*li),
+                         product_stock=stock(**{f"S{c:02d}-{i:02d}": 1 for c in range(chains) for i in range(n + 1)}))
+    alloc, v = verdicts(spark, folder, tail_rows=500)
+    assert all(status == ("PENDENTE_COMPRA" if int(order[-2:]) % 2 else "PROCESSADO") for order, status in v.items())
+    assert alloc.rounds <= 2
+
+
 def test_lines_of_one_order_are_checked_alone(spark, tmp_path, tail):
     folder = write_state(spark, str(tmp_path), order_book=orders(("X", 20), ("Y", 10)),
                          order_book_lines=lines(("x1", "X", "A", 6), ("x2", "X", "A", 6), ("y1", "Y", "A", 1)),
@@ -194,8 +207,8 @@ def test_matches_the_sequential_model(spark, tmp_path_factory, case):
                          order_book=orders(*order_rows), order_book_lines=lines(*line_rows),
                          product_stock=[(s, s, d(q)) for s, q in stock_rows.items()])
     expected, _, _, _, final = sequential([(o, d(v)) for o, v in order_rows], line_rows, stock_rows)
-    # Whole remainder in one task; rounds only; rounds with priority buckets of two orders.
-    for tail_rows, bucket_orders in ((None, A.MIN_BUCKET_ORDERS), (0, A.MIN_BUCKET_ORDERS), (0, 2)):
+    # Whole remainder in one task; rounds only; rounds with priority buckets of two orders; ranges of three rows.
+    for tail_rows, bucket_orders in ((None, A.MIN_BUCKET_ORDERS), (0, A.MIN_BUCKET_ORDERS), (0, 2), (3, A.MIN_BUCKET_ORDERS)):
         alloc, v = verdicts(spark, folder, tail_rows, bucket_orders)
         assert v == {o: ("PROCESSADO" if ok else "PENDENTE_COMPRA") for o, ok in expected.items()}
         after = stock_after(spark, folder, alloc)
