@@ -83,6 +83,12 @@ def test_one_bad_line_quarantines_the_whole_order(spark):
     assert sorted((r.line_no, r.reason) for r in split.quarantined.collect()) == [(2, "invalid line"), (3, "invalid line")]
 
 
+def test_batch_lines_leave_out_what_no_table_stores(spark):
+    usable = B.split_feed(feed(spark, good(2))).usable
+    assert usable.count() == 1
+    assert not {"ship_address_1", "ship_city", "upc", "payments_date"} & set(usable.columns)
+
+
 def test_empty_cpf_order_is_quarantined_in_a_batch(spark):
     split = B.split_feed(feed(spark, good(2, cpf=".-")))
     assert split.usable.count() == 0
