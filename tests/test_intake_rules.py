@@ -3,9 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from stockflow.operators import batch as B
 from stockflow.operators import intake as I
 from stockflow.operators import normalize as N
+from stockflow.plans.batch import same_rows
 from stockflow.sources import schemas as S
 from tests.builders import feed_row
 
@@ -118,3 +121,17 @@ def test_replayed_feed_changes_nothing(spark, tmp_path):
     folder = write_state(spark, str(tmp_path), order_feed=rows)
     counts = {r.table_name: (r.rows_after_first, r.rows_after_second) for r in PB.replay_order_feed(spark, folder).collect()}
     assert counts == {"customers": (2, 2), "products": (1, 1), "orders": (2, 2), "order_items": (2, 2)}
+
+
+def test_only_lines_that_landed_repeatedly_are_moved(spark):
+    rows = [good(n) for n in range(2, 42)] + [good(7), good(7), ("", *good(8)[1:]), ("", *good(8)[1:])]
+    lines = feed(spark, *rows).withColumn("file_name", F.nullif("file_name", F.lit(""))).repartition(4).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    found = I.one_per_landing_in_place(lines).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.file_name or "", r.line_no) for r in found) == sorted([("f1.csv", n) for n in range(2, 42)] + [("", 8)])
+    assert all(r.part == r.now for r in found if r.line_no not in (7, 8))
+
+
+def test_tables_with_other_numbers_of_equal_rows_differ(spark):
+    table = lambda *rows: spark.createDataFrame(list(rows), "a int, b string")
+    once, twice = table((1, None), (2, "x")), table((1, None), (1, None), (2, "x"))
+    assert same_rows(twice, twice.orderBy("b")) and not same_rows(once, twice) and not same_rows(twice, once)
