@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import allocation as A
 from stockflow.operators import intake as I
 from stockflow.operators import ledger as L
-from stockflow.operators.batch import debit_products
+from stockflow.operators.batch import checked_lines, debit_products
 from stockflow.operators.lineage import cut_lineage
 from stockflow.operators.normalize import absent, insert_if_absent, typed_lines
 from stockflow.operators.numbering import number_rows
@@ -55,16 +55,16 @@ def _first_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 def process_files(state: State, feed: DataFrame, run_ts: Column) -> FileRun:
     """Process every landed file of ``feed`` in landing order, each as one batch."""
-    checked = I.one_per_landing(I.clean_order_feed(feed))
+    checked = checked_lines(feed)
     files = cut_lineage(rank_files(checked), "file-ranks")
     # An order whose greatest cpf is '' points at no customer, which stops its file like a broken rule.
     blank = (checked.filter(F.col("order_id").isNotNull()).groupBy("file_name", "order_id")
              .agg(F.max("cpf").alias("_cpf"), F.min("line_no").alias("line_no")).filter(F.col("_cpf") == "")
              .select("file_name", "line_no", "order_id", F.lit("missing").alias("rule"), F.lit("cpf").alias("column_name")))
-    violations = I.line_violations(checked).unionByName(blank)
+    violations = I.line_violations(checked, F.col("_broken")).unionByName(blank)
     bad_files = violations.select("file_name").distinct().withColumn("quarantined", F.lit(True))
     files = files.join(bad_files, "file_name", "left").withColumn("quarantined", F.coalesce("quarantined", F.lit(False)))
-    lines = checked.join(files.filter(~F.col("quarantined")).select("file_name", RANK), "file_name")
+    lines = checked.drop("_broken").join(files.filter(~F.col("quarantined")).select("file_name", RANK), "file_name")
     usable = cut_lineage(lines, "file-usable")
     typed = typed_lines(usable)
 
