@@ -209,6 +209,20 @@ def test_quality_judges_all_parts_of_a_long_text(spark):
     assert [kept[i] for i in (60, 61, 62)] == [False, False, True]
 
 
+def test_quality_rejects_words_in_no_order(spark):
+    """Texts of made-up sentences, and three of them with their words shuffled."""
+    rng = random.Random(21)
+    sentences = [words(rng, 12) for _ in range(150)]
+    rows = [[w for s in rng.sample(sentences, 30) for w in s] for _ in range(80)]
+    shuffled = [rng.sample(r, len(r)) for r in rows[:3]]
+    # Other scripts count as well: the same sentences in Cyrillic letters.
+    cyrillic = str.maketrans("abcdefghilmnorstu", "абцдефгхилмнорсту")
+    docs = [(i, " ".join(r), "en") for i, r in enumerate(rows + shuffled)]
+    docs += [(100 + i, text.translate(cyrillic), "ru") for i, text, _ in docs]
+    kept = {r.doc_id: r.kept for r in quality_report(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, k in kept.items() if not k and i % 100 < 80] == [] and not any(kept[i] for i in (80, 81, 82, 180, 181, 182))
+
+
 def test_benchmark_copies_and_paraphrases(spark, nothing):
     rng = random.Random(8)
     items = [words(rng, n, "klmnpqrst") for n in (15, 30, 90)]
