@@ -11,7 +11,8 @@ subset of a size that follows from both.  All sets with a common subset of that
 size are linked to the smallest of them, so a group needs one pair for each member.
 
 Large sets scan inverted lists.  Of every set only the rarest grams are listed: one
-of them must be common to both.  Lists first compare their members with one centre.
+of them must be common to both.  Lists first compare their members with the most
+typical one, so that a large group of edited copies is found with one pair for each.
 Where members of different groups remain, they are compared with each other.
 
 The size up to which sets count as small is the one with the least work: subsets to
@@ -185,8 +186,13 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def list_pairs(lists: DataFrame, largest: int, percent: int) -> DataFrame:
-    """(a, b): the members of each list with its centre, the first class, where a large set is among the two."""
-    centres = lists.groupBy("gram").agg(F.min(F.struct("class", "size", "place", "alone")).alias("centre"))
+    """(a, b): the members of each list with its centre, where a large set is among the two.
+
+    The centre is the set with the fewest grams that no other has.  Among edited copies
+    of one text that is the text itself or its least changed copy, which most others are
+    linked with, though often not with each other.
+    """
+    centres = lists.groupBy("gram").agg(F.min(F.struct("alone", "class", "size", "place")).alias("centre"))
     return (lists.join(centres, "gram").filter(F.col("class") != F.col("centre.class"))
             .withColumn("member", F.struct("size", "place", "alone"))
             .filter(_may_link("member", "centre", largest, percent))

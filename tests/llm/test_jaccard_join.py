@@ -7,6 +7,7 @@ import pytest
 
 from stockflow.llm import jaccard_join
 from stockflow.llm.jaccard_join import common_needed, similar_groups, subset_sizes
+from stockflow.llm.near_copies import smallest_reachable
 
 SCHEMA = "doc_id long, text string, size string, class int"
 
@@ -66,6 +67,25 @@ def test_groups_equal_all_pairs(spark, monkeypatch, percent, smallest):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_copies_of_one_text_are_not_compared_with_each_other(spark):
+    """Copies that are linked with the text they were made from, but not with each other."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = [base]
+    for i in range(40):
+        copy = list(base)
+        for at in rng.sample(range(5, 195, 10), 4):
+            copy[at] = f"new{i}"
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    every = jaccard_join.gram_sets(docs)
+    sets = jaccard_join._full_sets(docs, every, every.select("class")).cache()
+    lists = jaccard_join.inverted_lists(sets, 80).cache()
+    links = jaccard_join.confirm(jaccard_join.list_pairs(lists, 0, 80), sets, 80).cache()
+    assert links.count() == 40
+    assert jaccard_join.open_pairs(lists, smallest_reachable(links), 0, 80).count() == 0
+
+
 def test_subsets_reach_every_partner():
     for percent in (60, 80, 85, 100):
         for a in range(1, 17):
