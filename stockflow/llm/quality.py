@@ -246,7 +246,7 @@ def quality_report(docs: DataFrame, band: float = BAND) -> DataFrame:
         out = pd.DataFrame(about["counts"].reshape(-1, len(numbers)), columns=numbers)
         losses, worse = about["losses"].reshape(2, -1)
         gains = sum((_unpack(g) / 16 for g in rows["gains"].dropna()), np.zeros(len(out)))
-        return out.assign(doc_id=about["doc_id"], lang=about["lang"], spelling_loss=losses, worse=worse, gains=gains)
+        return out.assign(doc_id=about["doc_id"], lang=about["lang"], log_perplexity=losses, worse=worse, gains=gains)
 
     # Ids travel as text: beside a missing one, pandas would round large numbers.
     block = "block long, doc_id array<string>, lang array<string>, counts array<long>, losses array<double>, gains binary"
@@ -255,28 +255,28 @@ def quality_report(docs: DataFrame, band: float = BAND) -> DataFrame:
               .mapInPandas(score, f"part int, pairs binary, sizes binary, {block}")
               .groupBy("part").applyInPandas(_weigh_pairs, block)
               .groupBy("block").applyInPandas(finish, ", ".join(f"{c} long" for c in numbers)
-                                              + ", doc_id string, lang string, spelling_loss double, worse double, gains double"))
+                                              + ", doc_id string, lang string, log_perplexity double, worse double, gains double"))
     scored = cut_lineage(scored.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")), "quality-counts")
     # One row per language.
     sizes = scored.groupBy("lang").agg(F.greatest(F.sum("n_pairs"), F.lit(1)).alias("all_pairs"))
     scored = scored.join(F.broadcast(sizes), "lang").withColumn(
-        "log_perplexity", F.log(F.col("all_pairs") / UNSEEN) - F.col("gains") / F.greatest("n_pairs", F.lit(1)))
+        "pair_log_perplexity", F.log(F.col("all_pairs") / UNSEEN) - F.col("gains") / F.greatest("n_pairs", F.lit(1)))
     sound = scored.filter("NOT base_failed")
     median = lambda value: F.percentile_approx(value, 0.5, 10_000)
-    middle = sound.groupBy("lang").agg(median("spelling_loss").alias("middle"), median("log_perplexity").alias("usual"))
+    middle = sound.groupBy("lang").agg(median("log_perplexity").alias("middle"), median("pair_log_perplexity").alias("usual"))
     spread = (sound.join(F.broadcast(middle), "lang").groupBy("lang", "middle", "usual")
-              .agg(median(F.abs(F.col("spelling_loss") - F.col("middle"))).alias("spread"),
-                   median(F.abs(F.col("log_perplexity") - F.col("usual"))).alias("usual_spread")))
+              .agg(median(F.abs(F.col("log_perplexity") - F.col("middle"))).alias("spread"),
+                   median(F.abs(F.col("pair_log_perplexity") - F.col("usual"))).alias("usual_spread")))
     limits = spread.select("lang", (F.col("middle") - band * F.col("spread")).alias("lower"),
                            (F.col("middle") + band * F.col("spread")).alias("upper"),
-                           (F.col("usual") + band * F.col("usual_spread")).alias("highest"))
+                           (F.col("usual") + band * F.col("usual_spread")).alias("pair_upper"))
     noise = lambda size, most=NOISE: most / F.sqrt(F.greatest(size, F.lit(1)))
     # Copies make the pairs of a text common, so a low perplexity of words is no fault.
-    fluent = F.col("log_perplexity") <= F.col("highest") + noise("n_pairs", PAIR_NOISE)
-    spelt = F.col("spelling_loss").between(F.col("lower") - noise("word_chars"), F.col("upper") + noise("word_chars"))
+    fluent = F.col("pair_log_perplexity") <= F.col("pair_upper") + noise("n_pairs", PAIR_NOISE)
+    spelt = F.col("log_perplexity").between(F.col("lower") - noise("word_chars"), F.col("upper") + noise("word_chars"))
     throughout = F.col("worse") <= F.col("upper") + noise(F.least("word_chars", F.lit(BLOCK)))
     return (scored.join(F.broadcast(limits), "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & fluent & spelt & throughout)
             .select("doc_id", *columns, "base_failed", F.coalesce("kept", F.lit(False)).alias("kept"),
-                    "lang", "log_perplexity", "highest", "spelling_loss", "lower", "upper"))
+                    "lang", "log_perplexity", "lower", "upper", "pair_log_perplexity", "pair_upper"))
