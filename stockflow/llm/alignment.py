@@ -5,10 +5,6 @@ byte, the tokens since the last such place form a group, and the two tokens that
 end there are linked.  How often two ids are linked in the whole corpus tells how
 well one stands for the other, as vocabulary transfer and distillation need it.
 
-Ends that both tokenizers have before tokens that begin with a space split a text
-into windows of a word or two.  Windows repeat all the time, so each pair of id
-runs is aligned once and remembered.
-
 Link counts are summed over the corpus and joined back for blocks of documents:
 a block asks once for each pair of ids that its documents hold, so frequent pairs
 cost one row for each block instead of one for each document.
@@ -23,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -40,7 +35,6 @@ from stockflow.llm.text import groups
 from stockflow.operators.lineage import cut_lineage
 
 BLOCK_CHARS = 4_000_000
-MEMO_WINDOWS = 400_000
 _LONG_BLANK = re.compile(r"\s{50000}")
 # The published split pattern of the byte-level vocabulary.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -125,70 +119,41 @@ class PieceVocabulary:
         return self._pieces.encode(list(texts), num_threads=1)
 
 
-class _Ends:
-    """Where the tokens of one vocabulary end in a text."""
-
-    def __init__(self, entries: list[bytes]) -> None:
-        self._sizes = np.array([len(e) for e in entries], dtype=np.int64)
-        self._spaced = np.array([e.startswith(b" ") for e in entries])
-
-    def before_spaces(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of tokens that begin with a space, but for the first token, and the bytes before them."""
-        places = np.flatnonzero(self._spaced[ids[1:]]) + 1
-        return places, np.cumsum(self._sizes[ids])[places - 1]
-
-
 class Aligner:
-    """Aligns texts and remembers the windows it has seen."""
+    """Aligns the tokens of whole texts."""
 
     def __init__(self, a: ByteVocabulary, b: PieceVocabulary) -> None:
         self._a, self._b = a, b
         self._bytes_a, self._bytes_b = a.entries, b.entries
-        self._ends_a, self._ends_b = _Ends(a.entries), _Ends(b.entries)
-        self._memo: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links as 64-bit numbers."""
-        a, b = (memoryview(ids).cast("i").tolist() for ids in key)
-        found, links = [], array("q")
-        end_a = end_b = from_a = from_b = j = 0
-        for i, token in enumerate(a, 1):
-            end_a += len(self._bytes_a[token])
-            while end_b < end_a:
-                end_b += len(self._bytes_b[b[j]])
-                j += 1
-            if end_b == end_a:
-                found.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                links.append(token << 32 | b[j - 1])
-                from_a, from_b = i, j
-        return ";".join(found), links.tobytes()
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple[str, np.ndarray] | None:
+        self._sizes_a, self._sizes_b = (np.array([len(e) for e in v.entries], dtype=np.int64) for v in (a, b))
+        # Each id as text with the sign that follows it: within a group, between its halves, at its end.
+        self._written = [b"%d%c" % (i, sign) for i in range(max(len(a.entries), len(b.entries))) for sign in b",|;"]
+
+    def _align(self, text: str, a: list[int], b: list[int]) -> tuple[bytes, np.ndarray] | None:
         data = b" " + text.encode("utf-8", "replace")
         if b"".join(map(self._bytes_a.__getitem__, a)) != data or b"".join(map(self._bytes_b.__getitem__, b)) != data:
             return None
-        ids_a, ids_b = np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
-        place_a, byte_a = self._ends_a.before_spaces(ids_a)
-        place_b, byte_b = self._ends_b.before_spaces(ids_b)
-        near = np.searchsorted(byte_b, byte_a)
-        both = np.append(byte_b, -1)[near] == byte_a
-        cuts_a = [0, *(4 * place_a[both]).tolist(), 4 * len(a)]
-        cuts_b = [0, *(4 * place_b[near[both]]).tolist(), 4 * len(b)]
-        raw_a, raw_b, memo = ids_a.tobytes(), ids_b.tobytes(), self._memo
-        keys = [(raw_a[i:j], raw_b[k:n]) for i, j, k, n in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        windows = list(map(memo.get, keys))
-        if None in windows:
-            if len(memo) > MEMO_WINDOWS:
-                memo.clear()
-            memo.update((key, self._window(key)) for key in set(keys).difference(memo))
-            windows = [memo[key] for key in keys]
-        return ";".join([w[0] for w in windows]), np.frombuffer(b"".join([w[1] for w in windows]), dtype=np.int64)
-
-    def align(self, texts: Sequence[str]) -> Iterator[tuple[int, int, str, np.ndarray]]:
+        ids_a, ids_b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        ends_a, ends_b = np.cumsum(self._sizes_a[ids_a]), np.cumsum(self._sizes_b[ids_b])
+        near = np.searchsorted(ends_b, ends_a)
+        last_a = np.flatnonzero(ends_b[near] == ends_a)
+        last_b = near[last_a]
+        links = ids_a[last_a] << 32 | ids_b[last_b]
+        # The tokens of both in the order of their groups.
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        signs_a, signs_b = 3 * ids_a, 3 * ids_b
+        signs_a[last_a] += 1
+        signs_b[last_b] += 2
+        both = np.empty(len(a) + len(b), dtype=np.int64)
+        both[np.arange(len(a)) + np.repeat(last_b + 1 - size_b, size_a)] = signs_a
+        both[np.arange(len(b)) + np.repeat(last_a + 1, size_b)] = signs_b
+        return b"".join(map(self._written.__getitem__, both.tolist()))[:-1], links
+
+    def align(self, texts: Sequence[str]) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
         """For each text its numbers of tokens, its groups as ``a1,a2|b1;a3|b2,b3`` and its links."""
         for text, a, b in zip(texts, self._a.encode(texts), self._b.encode(texts)):
             found = self._align(text, a, b) if text else None
-            yield (len(a), len(b), *found) if found else (0, 0, "", np.zeros(0, dtype=np.int64))
+            yield (len(a), len(b), *found) if found else (0, 0, b"", np.zeros(0, dtype=np.int64))
 
 
 def document_links(docs: DataFrame, a: ByteVocabulary, b: PieceVocabulary) -> DataFrame:
@@ -204,7 +169,7 @@ def document_links(docs: DataFrame, a: ByteVocabulary, b: PieceVocabulary) -> Da
             rows = []
             for n_a, n_b, text, links in aligner.align(texts):
                 pairs, times = np.unique(links, return_counts=True)
-                rows.append((n_a, n_b, len(links), len(links), hashlib.sha256(text.encode()).hexdigest() if text else "", pairs, times))
+                rows.append((n_a, n_b, len(links), len(links), hashlib.sha256(text).hexdigest() if text else "", pairs, times))
             out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
             out.insert(0, "doc_id", frame["doc_id"].array)
             out.insert(0, "block", part << 32 | number)
